@@ -45,7 +45,7 @@ class ChatData:
         return chat_src.chat_messages(self.table("chat_records"))
 
     def rejects(self) -> DataFrame:
-        return chat_src.unique_positions(chat_src.rejected_records(self.table("chat_records")))
+        return chat_src.chat_rejects(self.table("chat_records"))
 
     def tier_counts(self) -> DataFrame:
         """Per-message free/paid counts, with username and received_at."""
@@ -66,7 +66,17 @@ class ChatData:
         return dic.valid_codes(self.paid_only_catalog())
 
     def catalog_entries(self) -> DataFrame:
-        return dic.catalog_entries(self.global_catalog(), self.valid_codes())
+        """Both catalog tiers as (emote_id, code, is_free), written once and reused.
+
+        The entries feed the usage count, the inversion and the per-code usage;
+        writing them once keeps the catalog JSON from being parsed per use.
+        """
+        def write(df, path):
+            df.write.mode("overwrite").parquet(path)
+        path = self._written("catalog_entries",
+                             lambda: dic.catalog_entries(self.global_catalog(), self.valid_codes()),
+                             write)
+        return self.spark.read.parquet(path)
 
     def catalog_errors(self) -> DataFrame:
         return unreadable_files(self.table("catalog_files"), [GLOBAL_EMOTES_PATH, TOPIC_IDS_PATH])

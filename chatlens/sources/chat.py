@@ -42,7 +42,7 @@ def classify_records(records: DataFrame) -> DataFrame:
               .when(F.coalesce(_field_type("channel") != "STRING", F.lit(True)), F.lit(BAD_CHANNEL))
               .when(F.coalesce(_field_type("message") != "STRING", F.lit(True)), F.lit(BAD_MESSAGE))
               .when(ts.isNull(), F.lit(BAD_TIME)))
-    return parsed.select(
+    classified = parsed.select(
         *POSITION, "received_at", "value",
         _field_string("channel").alias("channel"),
         _field_string("username").alias("username"),
@@ -50,6 +50,18 @@ def classify_records(records: DataFrame) -> DataFrame:
         ts.alias("ts"),
         reason.alias("reason"),
     )
+    return _evaluate_once(classified)
+
+
+def _evaluate_once(df: DataFrame) -> DataFrame:
+    """Materialise ``df``'s columns once per row before any filter on them.
+
+    A filter on ``reason`` would otherwise be pushed below the projection with
+    the JSON parse inlined into every predicate that refers to it. Passing the
+    row through a one-element ``inline`` (a Generate node) keeps the parse and
+    the field lookups at one evaluation per record.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def decoded_messages(records: DataFrame) -> DataFrame:
@@ -64,16 +76,24 @@ def rejected_records(records: DataFrame) -> DataFrame:
             .select(*POSITION, "received_at", "value", "reason"))
 
 
-def unique_positions(df: DataFrame) -> DataFrame:
-    """Keep one row per record position.
+def unique_positions(records: DataFrame) -> DataFrame:
+    """Keep one landed record per position.
 
-    Rows equal in (topic_partition, topic_offset) are whole-row copies, so any
-    survivor is right. This is the one shuffle of the chat read; it hash-
-    partitions by position, which later per-message aggregations reuse.
+    Rows equal in (topic_partition, topic_offset) are whole-row copies, so
+    dropping exact duplicates leaves each position once. Records are hash-
+    partitioned by position first: this is the one shuffle of the chat read,
+    the aggregation that drops copies needs no other exchange, decoding then
+    runs in parallel over the shuffle partitions, and later per-message
+    aggregations (grouped by position) reuse the partitioning.
     """
-    return df.dropDuplicates(POSITION)
+    return records.repartition(*POSITION).dropDuplicates()
 
 
 def chat_messages(records: DataFrame) -> DataFrame:
     """Valid messages, each record position once: the input of every rollup."""
-    return unique_positions(decoded_messages(records))
+    return decoded_messages(unique_positions(records))
+
+
+def chat_rejects(records: DataFrame) -> DataFrame:
+    """Invalid records, each record position once."""
+    return rejected_records(unique_positions(records))
