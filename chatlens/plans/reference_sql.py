@@ -42,9 +42,28 @@ _QUERIES = {
     "late_window_records": (("chat", "dictionary"), "late_window_records"),
     "topic_totals": (("chat",), "topic_totals"),
     "top_channels": (("chat", "dictionary"), "top_channels"),
+    "hourly_channel_counts": (("chat", "dictionary"), "hourly_channel_counts"),
+    "sliding_counts": (("chat", "dictionary"), "minute_sliding_counts"),
+    "free_occurrences": (("chat", "dictionary"), "free_occurrences"),
+    "paid_occurrences": (("chat", "dictionary"), "paid_occurrences"),
+    "topic_channel_spread": (("chat",), "topic_channel_spread"),
+    "line_kinds": ((), "line_kinds"),
+    "parse_chat_lines": ((), "chat_line_messages"),
+    "unmatched_emote_candidates": (("chat", "dictionary"), "unmatched_emote_candidates"),
+    "dictionary_coverage": (("chat", "dictionary"), "dictionary_coverage"),
+    "channel_totals": (("chat", "dictionary", "rollups"), "channel_totals"),
+    "lookback_filter": (("chat", "dictionary", "rollups"), "lookback_filter"),
+    "attach_emote_ids": (("chat", "dictionary", "rollups"), "attach_emote_ids"),
+    "attach_topic_ids": (("chat", "dictionary", "rollups"), "topic_totals_with_ids"),
+    "top_topic_emotes": (("chat", "dictionary", "rollups"), "top_topic_emotes"),
+    "normalize_streams": (("listing",), "normalize_streams"),
+    "stream_summary": (("listing",), "stream_summary"),
+    "viewer_emote_rate": (("chat", "dictionary", "rollups", "listing"), "viewer_emote_rate"),
+    "game_emote_totals": (("chat", "dictionary", "rollups", "listing"), "game_emote_totals"),
 }
 
-_VIEWS = {"chat": "chat_views", "dictionary": "dictionary_views"}
+_VIEWS = {"chat": "chat_views", "dictionary": "dictionary_views", "rollups": "rollup_views",
+          "listing": "listing_views"}
 
 
 def _read(name: str) -> str:
