@@ -129,13 +129,14 @@ class ChatData:
         return object_entries(self.table("catalog_files"), TOPIC_IDS_PATH)
 
     # -- rollups -------------------------------------------------------------
-    def build_rollup(self, name: str) -> DataFrame:
+    def build_rollup(self, name: str, messages: DataFrame | None = None) -> DataFrame:
+        messages = self.messages() if messages is None else messages
         if name == "channel_counts":
-            return rollups.channel_counts(self.messages(), self.dictionary())
+            return rollups.channel_counts(messages, self.dictionary())
         if name == "emote_counts":
-            return rollups.emote_counts(self.messages(), self.dictionary())
+            return rollups.emote_counts(messages, self.dictionary())
         if name == "topic_counts":
-            return rollups.topic_counts(self.messages())
+            return rollups.topic_counts(messages)
         raise ValueError(name)
 
     def rollup_path(self, name: str) -> str:

@@ -46,9 +46,13 @@ def streaming_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_backfill(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Rebuild the three rollup tables in batch; only dates present are replaced."""
     data = ChatData(spark, data_dir)
-    tables = tables or f"{run_folder(data.spark, 'chat_backfill')}/tables"
+    run = run_folder(data.spark, "chat_backfill")
+    tables = tables or f"{run}/tables"
+    # Decode and de-duplicate the history once; the three rollups read the result.
+    data.messages().write.mode("overwrite").parquet(f"{run}/messages")
+    messages = spark.read.parquet(f"{run}/messages")
     for name in ("channel_counts", "emote_counts", "topic_counts"):
-        write_by_date(data.build_rollup(name), f"{tables}/{name}")
+        write_by_date(data.build_rollup(name, messages), f"{tables}/{name}")
     return spark.read.parquet(f"{tables}/emote_counts").select(*ROLLUP_COLUMNS["emote_counts"])
 
 

@@ -87,3 +87,15 @@ def test_upsert_is_idempotent(spark):
     upsert_by_key(spark, u2, f"{run}/t", f"{run}/s/1b", keys, cols)
     got = spark.read.parquet(f"{run}/t").select(*cols).collect()
     assert_same_rows(got, [(t, "#a", 3, 1, 4), (t, "#b", 2, 0, 2)])
+
+
+def test_backfill_is_idempotent_and_equals_batch(spark, sf0001):
+    from chatlens.plans import rollups as rollup_plans
+    from chatlens.plans.streaming import chat_backfill
+    run = tempfile.mkdtemp(prefix="chatlens-run-")
+    first = chat_backfill(spark, sf0001, tables=f"{run}/tables").collect()
+    second = chat_backfill(spark, sf0001, tables=f"{run}/tables").collect()
+    assert_same_rows(first, second)
+    assert_same_rows(second, rollup_plans.emote_counts(spark, sf0001).collect())
+    stored = spark.read.parquet(f"{run}/tables/channel_counts").select(*ROLLUP_COLUMNS["channel_counts"])
+    assert_same_rows(stored.collect(), rollup_plans.channel_counts(spark, sf0001).collect())
