@@ -60,6 +60,7 @@ _QUERIES = {
     "stream_summary": (("listing",), "stream_summary"),
     "viewer_emote_rate": (("chat", "dictionary", "rollups", "listing"), "viewer_emote_rate"),
     "game_emote_totals": (("chat", "dictionary", "rollups", "listing"), "game_emote_totals"),
+    "channel_emote_diversity": (("chat", "dictionary"), "channel_emote_diversity"),
 }
 
 _VIEWS = {"chat": "chat_views", "dictionary": "dictionary_views", "rollups": "rollup_views",

@@ -101,3 +101,17 @@ def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: tokens, dictionary hits and case-only misses."""
     data = ChatData(spark, data_dir)
     return audits.dictionary_coverage(m.tokens(data.messages()), data.dictionary())
+
+
+def channel_emote_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and UTC hour: emote uses, distinct emotes (per tier) and their ratio.
+
+    A channel whose uses concentrate on one or two emotes while volume spikes is
+    typically running an emote-spam wave; a broad spread marks organic chat.
+    """
+    data = ChatData(spark, data_dir)
+    occ = m.occurrences(m.tokens(data.messages()), data.dictionary())
+    return (occ.groupBy("channel", F.date_trunc("hour", "ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("uses"),
+                 F.count_distinct("emote_name", "is_free").alias("distinct_emotes"))
+            .withColumn("uses_per_emote", F.col("uses") / F.col("distinct_emotes")))

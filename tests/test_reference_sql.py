@@ -53,6 +53,7 @@ QUERIES = {
     "stream_summary": listings.stream_summary,
     "viewer_emote_rate": listings.viewer_emote_rate,
     "game_emote_totals": listings.game_emote_totals,
+    "channel_emote_diversity": rollups.channel_emote_diversity,
 }
 
 
