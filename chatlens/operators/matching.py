@@ -77,10 +77,11 @@ def message_tier_counts(messages: DataFrame, dictionary: DataFrame,
     are carried through.
     """
     tagged = tier_tagged_tokens(tokens(messages, extra), dictionary)
-    return (tagged.groupBy(*POSITION)
-            .agg(F.first("channel").alias("channel"), F.first("ts").alias("ts"),
-                 *[F.first(c).alias(c) for c in extra],
-                 F.count_if(F.col("is_free")).alias("free"),
+    # The message columns are constant per position; grouping by them keeps the
+    # aggregation buffers fixed-width (a hash aggregate) and still reuses the
+    # partitioning by position.
+    return (tagged.groupBy(*POSITION, "channel", "ts", *extra)
+            .agg(F.count_if(F.col("is_free")).alias("free"),
                  F.count_if(~F.col("is_free")).alias("paid")))
 
 
