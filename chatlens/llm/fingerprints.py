@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.common import slices
 
-WINDOW = 32
+WINDOW = 16
 NEIGHBOURHOOD = 32
 LEAST_PICKS = 8
 FILTER_BITS = 2048
