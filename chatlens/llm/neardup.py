@@ -6,16 +6,19 @@ every pair of one key of each collection: 2 * KEYS * ROWS values serve KEYS * KE
 
 Copies with equal shingle sets are collapsed first. In each bucket every member is compared with
 the smallest id only, which joins most groups; then only members that are still in another
-component than the smallest id are compared with the rest of the bucket. So no pairs within a
-group are listed, and no pair that shares a table and could change a component goes unchecked.
+component than the smallest id are compared with the rest, in blocks that return one link for each
+component met. So no pairs within a group are listed, and no pair that shares a table and could
+change a component goes unchecked.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -32,6 +35,9 @@ ROWS = 3
 # Of 60 one-bit sketches, documents of similarity 0.8 differ in 6 on average and in more than 20
 # with probability 2e-7.
 MAX_SKETCH_BITS = 20
+# Documents on either side of a block, and in a bundle of small blocks.
+BLOCK = 512
+BUNDLE = 4096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 8192
@@ -133,6 +139,55 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                        .mapInArrow(_confirm(words, percent), "a bigint, b bigint"), "near_links")
 
 
+def _meet(words: int, percent: int):
+    """Compare the probes of each block with its targets; one link per probe and component linked."""
+    def run(probes: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        of = functools.lru_cache(maxsize=2 * BLOCK)(lambda text: shingles(text, words))
+        blocks = targets.groupby(["home", "p", "t"]).indices
+        for key, rows in probes.groupby(["home", "p", "t"]).indices.items():
+            if key not in blocks:
+                continue
+            other = targets.iloc[blocks[key]].sort_values("id")
+            sets = [of(text) for text in other["text"]]
+            flat, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
+            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            ids, components = other["id"].to_numpy(), other["component"].to_numpy()
+            for row in rows:
+                own = of(probes["text"].iat[row])
+                at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                common = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
+                near = ((100 * common >= percent * (len(own) + sizes - common))
+                        & (components != probes["component"].iat[row]))
+                _, first = np.unique(components[near], return_index=True)
+                found += [(int(probes["id"].iat[row]), int(b)) for b in ids[near][first]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return run
+
+
+def _links_in_blocks(probes: DataFrame, targets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links from probes to targets (home, id, component) of the same home but another component."""
+    def blocks(n: str):
+        return F.ceil(F.col(n) / BLOCK).cast("int")
+
+    def block(n: str):
+        return F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+
+    sizes = (probes.groupBy("home").agg(F.count("id").alias("n_probes"))
+             .join(targets.groupBy("home").agg(F.count("id").alias("n_targets")), "home"))
+    bundles = max(1, math.ceil((probes.count() + targets.count()) / BUNDLE))
+    bundle = F.pmod(F.xxhash64("home", "p", "t"), F.lit(bundles)).alias("bundle")
+    one = probes.join(sizes, "home").select("home", "id", "component", block("n_probes").alias("p"),
+                                            every("n_targets").alias("t"))
+    two = targets.join(sizes, "home").select("home", "id", "component", block("n_targets").alias("t"),
+                                             every("n_probes").alias("p"))
+    one, two = (side.join(texts.toDF("id", "text"), "id").select("*", bundle).groupBy("bundle") for side in (one, two))
+    return materialize(one.cogroup(two).applyInPandas(_meet(words, percent), "a bigint, b bigint"), "block_links")
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
                     keys: int = KEYS, rows: int = ROWS) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and kept.
@@ -183,12 +238,21 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
               .join(found.toDF("hub", "hub_component"), "hub", "left")
               .withColumn("hub_component", F.coalesce("hub_component", "hub"))
               .join(traits, "id"))
+    placed = materialize(placed, "placed_members")
     outside = placed.where(F.col("component") != F.col("hub_component"))
-    outside = outside.select("key", *[F.col(c).alias(f"o_{c}") for c in ("id", "component", "n", "sketch")])
-    rest = (placed.where(F.col("id") != F.col("hub")).join(outside, "key")
-            .where((F.col("component") != F.col("o_component")) & alike("n", "sketch", "o_n", "o_sketch"))
-            .select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct())
-    links = links.unionByName(_verified(materialize(rest, "rest_pairs"), texts, words, percent))
+    other = [F.col(c).alias(f"o_{c}") for c in ("id", "component", "n", "sketch")]
+
+    def with_partner(side: DataFrame, partners: DataFrame) -> DataFrame:
+        """Who shares a bucket with a plausible partner that wasn't compared yet; none are paired."""
+        return materialize(
+            side.join(partners.select(F.col("key").alias("o_key"), *other),
+                      (F.col("key") == F.col("o_key")) & (F.col("component") != F.col("o_component"))
+                      & (F.col("o_id") != F.col("hub")) & (F.col("id") != F.col("hub"))
+                      & alike("n", "sketch", "o_n", "o_sketch"), "left_semi")
+            .select(F.col("hub_component").alias("home"), "id", "component").distinct(), "partners")
+
+    more = _links_in_blocks(with_partner(outside, placed), with_partner(placed, outside), texts, words, percent)
+    links = links.unionByName(more)
     components = connected_components(links)
 
     equal = (groups.join(components, F.col("first") == F.col("id"), "left")
