@@ -23,7 +23,7 @@ from chatlens.sources.catalog import GLOBAL_EMOTES_PATH, object_entries
 
 DEFAULT_MIN_COUNT = 100
 # Paid emote codes: one or more ASCII letters, digits, '_' or '-'.
-VALID_CODE = r"^[A-Za-z0-9_-]+$"
+VALID_CODE = r"\A[A-Za-z0-9_-]+\z"
 
 
 def global_catalog(files: DataFrame, path: str = GLOBAL_EMOTES_PATH) -> DataFrame:

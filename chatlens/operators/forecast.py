@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.session import as_utc
+
 FORECAST_SCHEMA = ("channel STRING, window_end TIMESTAMP, step INT, "
                    "free_forecast DOUBLE, paid_forecast DOUBLE")
 
@@ -24,12 +26,13 @@ def forecast_channels(counts: DataFrame, channels: DataFrame, as_of: dt.datetime
                       history_minutes: int = 60, steps: int = 5,
                       window_seconds: int = 12) -> DataFrame:
     """Forecast free and paid uses of ``channels`` for ``steps`` windows after ``as_of``."""
+    as_of = as_utc(as_of)
     start = as_of - dt.timedelta(minutes=history_minutes)
     hist = (counts.where((F.col("window_end") > F.lit(start)) & (F.col("window_end") <= F.lit(as_of)))
             .join(channels.select("channel"), "channel", "left_semi")
             .select("channel", "window_end", "global_emotes", "subscriber_emotes"))
     n_windows = int(history_minutes * 60 // window_seconds)
-    end = pd.Timestamp(as_of)
+    end = pd.Timestamp(as_of).tz_localize(None)
 
     # Defined inside the closure so that it ships to Python workers by value.
     def holt(values: np.ndarray, alpha: float = 0.5, beta: float = 0.2) -> np.ndarray:

@@ -15,17 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import channel_name, scaled_truncate
+from chatlens.session import as_utc
 from chatlens.operators.joins import small_side
 
 DEFAULT_LOOKBACK_MINUTES = 10
 DEFAULT_K = 10
 DEFAULT_SERIES = 6
 DEFAULT_TOPIC_ID = "1077156"
-TIMELINE_HORIZONS_MINUTES = (1, 10, 60, 1440, 10080)
 
 
 def in_range(as_of: dt.datetime, lookback_minutes: float, col: str = "window_end") -> Column:
     """as_of - lookback < col <= as_of."""
+    as_of = as_utc(as_of)
     start = as_of - dt.timedelta(minutes=lookback_minutes)
     return (F.col(col) > F.lit(start)) & (F.col(col) <= F.lit(as_of))
 

@@ -41,8 +41,11 @@ def approx_window_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emote_usage_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                         channels: int = 10, history_minutes: int = 60, steps: int = 5) -> DataFrame:
-    """Free and paid use forecasts for the next windows of the largest channels."""
+                         min_uses: int = 100, history_minutes: int = 60, steps: int = 5) -> DataFrame:
+    """Free and paid use forecasts for the next windows of every large channel.
+
+    A channel is large if it used at least ``min_uses`` emotes within the history.
+    """
     data = ChatData(spark, data_dir)
     as_of = as_of or data.latest_window()
     if as_of is None:
@@ -50,5 +53,5 @@ def emote_usage_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime
     start = as_of - dt.timedelta(minutes=history_minutes)
     counts = data.rollup("channel_counts", start, as_of)
     large = (counts.groupBy("channel").agg(F.sum("total_emotes").alias("t"))
-             .orderBy(F.col("t").desc(), F.col("channel").asc()).limit(channels))
+             .where(F.col("t") >= min_uses))
     return forecast_channels(counts, large, as_of, history_minutes, steps)

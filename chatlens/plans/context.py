@@ -3,7 +3,8 @@
 ``ChatData`` reads the landed tables of one folder and derives the inputs that
 many queries share: decoded chat messages, the match dictionary and the three
 rollup tables. The dictionary and the rollups are written once per session to
-the shared work folder (``spark.checkpoint.dir``) and read back, which cuts
+the shared work folder (``spark.checkpoint.dir``) and read back, and again once
+landed files changed, which cuts
 their lineage and lets every later query broadcast a dictionary of known size
 and prune rollup dates, instead of rescanning the archive and the chat.
 """
@@ -24,18 +25,31 @@ from chatlens.sources.archive import load_archive
 from chatlens.sources.catalog import TOPIC_IDS_PATH, object_entries, unreadable_files, GLOBAL_EMOTES_PATH
 from chatlens.sources.listings import listed_video_ids
 from chatlens.sources.sinks import ROLLUP_COLUMNS, read_by_date, write_by_date
-from chatlens.sources.tables import read_table
+from chatlens.sources.tables import read_table, table_path
 
-# Written intermediate tables, per (session, data folder, name).
-_WRITTEN: dict[tuple[int, str, str], str] = {}
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+SOURCES = ("chat_records", "archive_chat", "video_pages", "catalog_files", "channel_emote_sets")
+
+# Written intermediate tables, per session, landed files and name.
+_WRITTEN: dict[tuple, str] = {}
 
 
 class ChatData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = use_utc(spark)
         self.data_dir = data_dir.rstrip("/")
+        self._files: tuple | None = None
 
     # -- landed tables -------------------------------------------------------
+    def landed_files(self) -> tuple:
+        """Path, size and time of every landed file: what a written table was made from."""
+        if self._files is None:
+            paths = [table_path(self.data_dir, name) for name in SOURCES]
+            listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+                      .select("path", "length", F.unix_micros("modificationTime")))
+            self._files = tuple(sorted(map(tuple, listed.collect())))
+        return self._files
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -109,7 +123,7 @@ class ChatData:
         return dic.emote_dictionary(dic.reduced_dictionary(self.invert_dictionary(), usage), usage)
 
     def _written(self, name: str, build, write) -> str:
-        key = (id(self.spark), self.data_dir, name)
+        key = (id(self.spark), self.landed_files(), name)
         if key not in _WRITTEN:
             path = f"{run_folder(self.spark, name)}"
             write(build(), path)
@@ -150,7 +164,8 @@ class ChatData:
     # -- report defaults -----------------------------------------------------
     def latest_window(self) -> dt.datetime | None:
         """Latest stored window_end: the default reference time of reports."""
-        return self.rollup("channel_counts").agg(F.max("window_end")).first()[0]
+        micros = self.rollup("channel_counts").agg(F.unix_micros(F.max("window_end"))).first()[0]
+        return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
     def leading_channel(self, as_of: dt.datetime, minutes: float) -> str | None:
         """Channel (without '#') with most uses in (as_of - minutes, as_of]; default subject."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import reports as r
 from chatlens.plans.context import ChatData
-from chatlens.session import run_folder
+from chatlens.session import exists, run_folder
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION
 from chatlens.sources.sinks import ROLLUP_COLUMNS, write_by_date
@@ -75,17 +75,17 @@ def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update folders of a streaming channel_counts run compacted to one row per key."""
     data, run, source = _setup(spark, data_dir, "rollup_compaction")
-    jobs.drain(jobs.start_rollups(spark, source, data.dictionary(), f"{run}/tables",
-                                  f"{run}/checkpoint", jobs.DRAIN_TRIGGER, names=("channel_counts",)))
+    jobs.drain(jobs.start_rollups(spark, source, data.dictionary(), f"{run}/tables", f"{run}/checkpoint",
+                                  jobs.DRAIN_TRIGGER, names=("channel_counts",), keep_updates=True))
     return jobs.compact_updates(spark, f"{run}/tables/_updates/channel_counts", f"{run}/compacted")
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total per emote and tier, kept by a stateful stream."""
+    """Running total per emote and tier, kept current by a stream."""
     data, run, source = _setup(spark, data_dir, "running_totals")
     jobs.drain(jobs.start_running_totals(spark, source, data.dictionary(), f"{run}/totals",
                                          f"{run}/checkpoint", jobs.DRAIN_TRIGGER))
-    return spark.read.parquet(f"{run}/totals").select("emote_name", "is_free", "total")
+    return jobs.read_running_totals(spark, f"{run}/totals")
 
 
 def live_timeline(spark: SparkSession, data_dir: str, channel: str | None = None,
@@ -102,10 +102,9 @@ def live_timeline(spark: SparkSession, data_dir: str, channel: str | None = None
     jobs.drain(jobs.start_live_timeline(spark, source, data.dictionary(), channel, f"{run}/tables",
                                         f"{run}/timeline", f"{run}/checkpoint", minutes,
                                         jobs.DRAIN_TRIGGER))
-    try:
-        return spark.read.parquet(f"{run}/timeline").select("time", "free", "paid", "total").orderBy("time")
-    except Exception:
+    if not exists(spark, f"{run}/timeline"):  # no emote was ever counted
         return spark.createDataFrame([], "time TIMESTAMP, free BIGINT, paid BIGINT, total BIGINT")
+    return spark.read.parquet(f"{run}/timeline").select("time", "free", "paid", "total").orderBy("time")
 
 
 def chat_ingest(spark: SparkSession, data_dir: str, host: str = irc.DEFAULT_HOST) -> DataFrame:

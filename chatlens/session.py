@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Chat times are UTC wall-clock strings; all parsing and windowing assumes a
@@ -17,9 +18,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC (idempotent)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != SESSION_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    # The last of repeated keys in a chat record's JSON wins.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
+def as_utc(t: dt.datetime) -> dt.datetime:
+    """The instant with its zone; a time without one is UTC, whatever the process's time zone."""
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written intermediate tables.
 
@@ -45,22 +53,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/chatlens/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local filesystem path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists (local paths checked directly)."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
+    """Whether a table folder exists in the file system that Spark resolves ``path`` to.
+
+    Only "path not found" means absent; any other failure to list the path is raised.
+    """
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        spark.read.schema("x INT").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

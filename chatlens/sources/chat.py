@@ -34,7 +34,10 @@ def _field_string(field: str) -> Column:
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Every record with its decoded fields and ``reason`` (null when valid)."""
-    parsed = records.withColumn("_v", F.expr("try_parse_json(value)"))
+    # Within brackets, text after the object makes the value invalid or a second element.
+    parsed = (records.withColumn("_all", F.expr("try_parse_json(concat('[', value, ']'))"))
+              .withColumn("_v", F.expr("if(variant_get(_all, '$[1]', 'variant') is null, "
+                                       "variant_get(_all, '$[0]', 'variant'), null)")))
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     time_text = F.when(_field_type("time") == "STRING", _field_string("time"))
     ts = parse_seconds(time_text)

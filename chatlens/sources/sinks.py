@@ -2,17 +2,18 @@
 
 Rollup tables are partitioned by ``date``, the UTC date of ``window_end``.
 Writes replace only the dates present in the written rows (dynamic partition
-overwrite), so a rerun is idempotent and other dates stay untouched.
+overwrite), so a rerun is idempotent and other dates stay untouched. Live tables are
+also partitioned by parts of the day, so that a micro-batch rewrites little.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.session import exists
+from chatlens.session import as_utc, exists
 
 DATE_COL = "date"
 
@@ -34,8 +35,11 @@ def with_date(df: DataFrame, ts_col: str = "window_end") -> DataFrame:
 
 
 def write_by_date(df: DataFrame, path: str, ts_col: str = "window_end") -> None:
-    """Replace the date partitions present in ``df`` (created if absent)."""
-    (with_date(df, ts_col).repartition(DATE_COL).write.mode("overwrite")
+    """Replace the date partitions present in ``df`` (created if absent).
+
+    Rows are gathered by date, but a large date is split over several tasks and files.
+    """
+    (with_date(df, ts_col).hint("rebalance", DATE_COL).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE_COL).parquet(path))
 
@@ -43,7 +47,7 @@ def write_by_date(df: DataFrame, path: str, ts_col: str = "window_end") -> None:
 def read_by_date(spark: SparkSession, path: str, columns: list[str],
                  start: dt.datetime | None = None, end: dt.datetime | None = None,
                  ts_col: str = "window_end") -> DataFrame:
-    """Read a date-partitioned table with start < ts <= end.
+    """Read a date-partitioned table with start < ts <= end (times without a zone are UTC).
 
     The date predicate is added explicitly: Spark cannot derive a partition
     filter from a predicate on ``window_end``, and without it every date is
@@ -51,35 +55,49 @@ def read_by_date(spark: SparkSession, path: str, columns: list[str],
     """
     df = spark.read.parquet(path)
     if start is not None:
+        start = as_utc(start)
         df = df.where((F.col(DATE_COL) >= F.lit(start.date())) & (F.col(ts_col) > F.lit(start)))
     if end is not None:
+        end = as_utc(end)
         df = df.where((F.col(DATE_COL) <= F.lit(end.date())) & (F.col(ts_col) <= F.lit(end)))
     return df.select(*columns)
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+# Parts of a day in which live tables are rewritten.
+BUCKET_MINUTES = 10
+BUCKET = [DATE_COL, "bucket"]
+
+
+def with_bucket(df: DataFrame, time: Column) -> DataFrame:
+    """Add the UTC date and the part of the day that ``time`` falls into."""
+    part = F.floor((F.hour(time) * 60 + F.minute(time)) / BUCKET_MINUTES).cast("int")
+    return df.withColumns({DATE_COL: F.to_date(time), "bucket": part})
 
 
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, staging: str,
-                  keys: list[str], columns: list[str], ts_col: str = "window_end") -> None:
-    """Replace rows of ``table`` by key with ``updates`` (cumulative values), idempotently.
+def write_buckets(df: DataFrame, path: str, *more: str) -> None:
+    """Replace the buckets present in ``df``, which has the columns of ``BUCKET``."""
+    (df.hint("rebalance", *BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*BUCKET, *more).parquet(path))
 
-    Only the dates present in the updates are read and rewritten. The merged
-    rows are first written to ``staging`` (a folder for this batch), then copied
-    into the table's date partitions, so the table is never read and overwritten
-    by the same job. Applying the same updates twice leaves the table unchanged.
+
+def land_new(rows: DataFrame, time: Column, keys: list[str], path: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's rows whose keys aren't stored yet; return all rows of the buckets touched.
+
+    Copies of a row have the same time and so the same bucket, hence only the buckets touched are
+    read. A batch that runs again replaces what it stored before.
     """
-    updates = with_date(updates.select(*columns), ts_col)
-    if exists(spark, table):
-        dates = [r[0] for r in updates.select(DATE_COL).distinct().collect()]
-        if not dates:
-            return
-        current = (spark.read.parquet(table).where(F.col(DATE_COL).isin(dates))
-                   .select(*columns, DATE_COL))
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(DATE_COL).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COL).parquet(table))
+    spark = rows.sparkSession
+    rows = with_bucket(rows.dropDuplicates(keys), time).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    schema = rows.schema
+    if exists(spark, path):
+        stored = (spark.read.schema(schema).parquet(path).where(F.col("batch") != batch_id)
+                  .join(F.broadcast(rows.select(*BUCKET).distinct()), BUCKET, "left_semi"))
+        rows = rows.join(stored.select(*BUCKET, *keys), [*BUCKET, *keys], "left_anti").select(*schema.names)
+    write_buckets(rows, path, "batch")
+    landed = spark.read.schema(schema).parquet(path)
+    touched = landed.where(F.col("batch") == batch_id).select(*BUCKET).distinct()
+    return landed.join(touched, BUCKET, "left_semi")
+
+
+def write_quarantine(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)

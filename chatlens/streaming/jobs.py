@@ -1,195 +1,156 @@
 """Long-running chat jobs on Structured Streaming.
 
-Each job declares its input schema, keeps its progress in a checkpoint folder
-and writes through an exactly-once file sink or an idempotent ``foreachBatch``
-upsert, so a stopped job restarts where it left off without losing or
-repeating records. The transformations are the batch operators themselves.
-
-Lateness: a record counts in the window of its event time ``ts`` as long as
-it arrives within ``lateness`` of the newest event time seen (default six
-hours). The same watermark bounds the state that drops repeated record
-positions, since copies of a record carry the same ``ts``.
+Each job declares its input schema and keeps its progress in a checkpoint folder. The source of
+truth is a table of decoded messages in buckets of event time. A micro-batch first stores the
+messages whose position is new, then recomputes what depends on them for the buckets it touched,
+with the batch operators, and replaces those buckets. Running a batch twice changes nothing.
+
+No watermark is used: event times come from the senders' clocks, and one clock that is years ahead
+would drop everybody else's messages. A record counts in its window however late it arrives.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatlens.functions.columns import tumbling_end
 from chatlens.operators import rollups
 from chatlens.operators.matching import occurrences, tokens
 from chatlens.operators.reports import DEFAULT_LOOKBACK_MINUTES, channel_timeline
-from chatlens.session import exists
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION, classify_records
-from chatlens.sources.sinks import ROLLUP_COLUMNS, ROLLUP_KEYS, upsert_by_key
+from chatlens.sources.sinks import ROLLUP_COLUMNS, ROLLUP_KEYS, land_new, with_bucket, write_buckets, write_by_date
 from chatlens.sources.tables import read_table_stream
 
-DEFAULT_LATENESS = "6 hours"
 LIVE_TRIGGER = {"processingTime": "6 seconds"}
 DRAIN_TRIGGER = {"availableNow": True}
+MESSAGE_COLUMNS = [*POSITION, "received_at", "channel", "username", "message", "ts"]
 
+COUNTS_SCHEMA = ("window_end TIMESTAMP, channel STRING, global_emotes BIGINT, subscriber_emotes BIGINT, "
+                 "total_emotes BIGINT, date DATE")
 
-def chat_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Classified chat records as a stream (see ``sources.chat.classify_records``)."""
-    return classify_records(read_table_stream(spark, source, "chat_records", max_files_per_trigger))
-
-
-def valid_messages_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Valid messages with event-time watermark, each record position once."""
-    return (records.where(F.col("reason").isNull())
-            .select(*POSITION, "received_at", "channel", "username", "message", "ts")
-            .withWatermark("ts", lateness)
-            .dropDuplicates([*POSITION, "ts"]))
-
-
-def rejected_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Invalid records, each position once (copies share their arrival time)."""
-    return (records.where(F.col("reason").isNotNull())
-            .select(*POSITION, "received_at", "value", "reason")
-            .withWatermark("received_at", lateness)
-            .dropDuplicates([*POSITION, "received_at"]))
+# What a job derives from messages: the result has a column window_end.
+Derive = Callable[[DataFrame], DataFrame]
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, *, path: str | None = None,
-           mode: str = "append", batch: Callable | None = None, name: str | None = None) -> StreamingQuery:
-    w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
-    if name:
-        w = w.queryName(name)
+           batch: Callable | None = None) -> StreamingQuery:
+    w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     if batch is not None:
         return w.foreachBatch(batch).start()
     return w.format("parquet").start(path)
 
 
-def start_chat_source(spark: SparkSession, source: str, sink: str, quarantine: str,
-                      checkpoint: str, trigger: dict = LIVE_TRIGGER,
-                      lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
-    """Decode the topic continuously into ``sink``; invalid records into ``quarantine``."""
-    records = chat_stream(spark, source)
-    return [
-        _start(valid_messages_stream(records, lateness), f"{checkpoint}/messages", trigger, path=sink),
-        _start(rejected_stream(records, lateness), f"{checkpoint}/rejects", trigger, path=quarantine),
-    ]
-
-
-def _upserter(spark: SparkSession, name: str, tables: str, keys=None, columns=None,
-              after: Callable[[int], None] | None = None):
-    keys = keys or ROLLUP_KEYS[name]
-    columns = columns or ROLLUP_COLUMNS[name]
-
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        # Keep the raw updates of the batch (input of compaction), then merge.
-        updates.select(*columns).write.mode("overwrite").parquet(
-            f"{tables}/_updates/{name}/batch_id={batch_id}")
-        staged = spark.read.parquet(f"{tables}/_updates/{name}/batch_id={batch_id}")
-        upsert_by_key(spark, staged, f"{tables}/{name}", f"{tables}/_staging/{name}/batch_id={batch_id}",
-                      keys, columns)
+def start_messages(records: DataFrame, messages: str, checkpoint: str, trigger: dict = LIVE_TRIGGER,
+                   quarantine: str | None = None, derived: dict[str, Derive] | None = None,
+                   updates: str | None = None, after: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Store a stream of chat records as messages, each position once, and tables derived from them.
+
+    ``derived`` maps a table's path to how it is computed from messages. With ``updates``, each
+    batch's recomputed rows are also kept there under ``<table name>/batch_id=N``.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_records(batch).persist()
+        if quarantine:
+            land_new(classified.where(F.col("reason").isNotNull()).select(*POSITION, "received_at", "value", "reason"),
+                     F.col("received_at"), POSITION, quarantine, batch_id)
+        touched = land_new(classified.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS),
+                           tumbling_end("ts"), POSITION, messages, batch_id)
+        classified.unpersist()
+        for path, derive in (derived or {}).items():
+            rows = derive(touched.select(*MESSAGE_COLUMNS))
+            write_buckets(with_bucket(rows, F.col("window_end")), path)
+            if updates:
+                rows.write.mode("overwrite").parquet(f"{updates}/{path.rsplit('/', 1)[-1]}/batch_id={batch_id}")
         if after is not None:
             after(batch_id)
-    return apply
 
+    return _start(records, checkpoint, trigger, batch=store)
 
-def rollup_streams(messages: DataFrame, dictionary: DataFrame) -> dict[str, DataFrame]:
-    """The three 12-second rollups of a message stream."""
-    return {
-        "channel_counts": rollups.channel_counts(messages, dictionary),
-        "emote_counts": rollups.emote_counts(messages, dictionary),
-        "topic_counts": rollups.topic_counts(messages),
-    }
+
+def start_chat_source(spark: SparkSession, source: str, sink: str, quarantine: str,
+                      checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Decode the topic continuously into ``sink``; invalid records into ``quarantine``."""
+    return start_messages(read_table_stream(spark, source, "chat_records"), sink, checkpoint, trigger, quarantine)
+
+
+def rollup(name: str, dictionary: DataFrame) -> Derive:
+    """How the rollup table ``name`` is computed from messages."""
+    if name == "topic_counts":
+        return lambda messages: rollups.topic_counts(messages).select(*ROLLUP_COLUMNS[name])
+    count = {"channel_counts": rollups.channel_counts, "emote_counts": rollups.emote_counts}[name]
+    return lambda messages: count(messages, dictionary).select(*ROLLUP_COLUMNS[name])
 
 
 def start_rollups(spark: SparkSession, source: str, dictionary: DataFrame, tables: str,
-                  checkpoint: str, trigger: dict = LIVE_TRIGGER, lateness: str = DEFAULT_LATENESS,
-                  quarantine: str | None = None, names=("channel_counts", "emote_counts", "topic_counts"),
-                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """The live job: keep the rollup tables under ``tables`` current, one key per row.
-
-    Each rollup is its own query in update mode with its own checkpoint; every
-    micro-batch's updated windows replace their keys in a date-partitioned
-    table. ``dictionary`` should be a written table: the static side of a
-    stream join is re-read in every micro-batch.
+                  checkpoint: str, trigger: dict = LIVE_TRIGGER, quarantine: str | None = None,
+                  names=("channel_counts", "emote_counts", "topic_counts"),
+                  max_files_per_trigger: int | None = None, keep_updates: bool = False) -> StreamingQuery:
+    """The live job: keep the rollup tables under ``tables`` current, one row per key.
+
+    The topic is read and decoded once for all of them. ``dictionary`` should be a written table,
+    as every micro-batch reads it.
     """
-    records = chat_stream(spark, source, max_files_per_trigger)
-    messages = valid_messages_stream(records, lateness)
-    streams = rollup_streams(messages, dictionary)
-    queries = [_start(streams[n], f"{checkpoint}/{n}", trigger, mode="update",
-                      batch=_upserter(spark, n, tables)) for n in names]
-    if quarantine:
-        queries.append(_start(rejected_stream(records, lateness), f"{checkpoint}/rejects", trigger,
-                              path=quarantine))
-    return queries
+    records = read_table_stream(spark, source, "chat_records", max_files_per_trigger)
+    return start_messages(records, f"{tables}/messages", checkpoint, trigger, quarantine,
+                          {f"{tables}/{n}": rollup(n, dictionary) for n in names},
+                          f"{tables}/_updates" if keep_updates else None)
 
 
 def start_replay(spark: SparkSession, source: str, dictionary: DataFrame, start: dict[int, int],
-                 tables: str, checkpoint: str, trigger: dict = DRAIN_TRIGGER,
-                 lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+                 tables: str, checkpoint: str, trigger: dict = DRAIN_TRIGGER) -> StreamingQuery:
     """Recount channel_counts from the given first offsets per partition into a new table.
 
-    On a file-landed topic the offsets become a filter; on Kafka the same map is
-    the ``startingOffsets`` option (see ``kafka_starting_offsets``).
+    Partitions without a first offset are read from their start.
     """
-    records = chat_stream(spark, source)
+    records = read_table_stream(spark, source, "chat_records")
     if start:
         first = F.lit(None).cast("bigint")
         for p, o in sorted(start.items()):
             first = F.when(F.col("topic_partition") == F.lit(int(p)), F.lit(int(o))).otherwise(first)
         records = records.where(first.isNull() | (F.col("topic_offset") >= first))
-    counts = rollups.channel_counts(valid_messages_stream(records, lateness), dictionary)
-    return _start(counts, f"{checkpoint}/channel_counts", trigger, mode="update",
-                  batch=_upserter(spark, "channel_counts", tables))
+    return start_messages(records, f"{tables}/messages", checkpoint, trigger,
+                          derived={f"{tables}/channel_counts": rollup("channel_counts", dictionary)})
+
 
+def start_running_totals(spark: SparkSession, source: str, dictionary: DataFrame, table: str,
+                         checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Uses per emote, tier and bucket of time; ``read_running_totals`` adds them up."""
+    def totals(messages: DataFrame) -> DataFrame:
+        end = F.to_timestamp(F.date_trunc("minute", tumbling_end("ts")))
+        found = occurrences(tokens(messages), dictionary)
+        return found.groupBy("emote_name", "is_free", end.alias("window_end")).agg(F.count(F.lit(1)).alias("total"))
 
-def kafka_starting_offsets(topic: str, start: dict[int, int]) -> str:
-    """``startingOffsets`` JSON for a Kafka source: given partitions, others earliest (-2)."""
-    import json
-    return json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
+    return start_messages(read_table_stream(spark, source, "chat_records"), f"{table}/messages", checkpoint, trigger,
+                          derived={f"{table}/by_minute": totals})
 
 
-def start_running_totals(spark: SparkSession, source: str, dictionary: DataFrame, table: str,
-                         checkpoint: str, trigger: dict = LIVE_TRIGGER,
-                         lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Unbounded total per (emote, tier); state is one row per matched dictionary entry."""
-    messages = valid_messages_stream(chat_stream(spark, source), lateness)
-    totals = (occurrences(tokens(messages), dictionary)
-              .groupBy("emote_name", "is_free").agg(F.count(F.lit(1)).alias("total")))
-    keys, columns = ["emote_name", "is_free"], ["emote_name", "is_free", "total"]
-
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        staging = f"{table}_staging/batch_id={batch_id}"
-        if exists(spark, table):
-            current = spark.read.parquet(table).select(*columns)
-            merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(
-                updates.select(*columns))
-        else:
-            merged = updates.select(*columns)
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-
-    return _start(totals, checkpoint, trigger, mode="update", batch=apply)
+def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Unbounded total per (emote_name, is_free) as stored so far."""
+    return (spark.read.schema("emote_name STRING, is_free BOOLEAN, total BIGINT").parquet(f"{table}/by_minute")
+            .groupBy("emote_name", "is_free").agg(F.sum("total").alias("total")))
 
 
 def start_live_timeline(spark: SparkSession, source: str, dictionary: DataFrame, channel: str,
                         tables: str, result: str, checkpoint: str,
-                        minutes: int = DEFAULT_LOOKBACK_MINUTES, trigger: dict = LIVE_TRIGGER,
-                        lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Upsert channel_counts, then recompute one channel's timeline into ``result``."""
+                        minutes: int = DEFAULT_LOOKBACK_MINUTES, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Keep channel_counts current and recompute one channel's timeline into ``result``."""
     def refresh(batch_id: int) -> None:
-        stored = spark.read.parquet(f"{tables}/channel_counts")
-        as_of = stored.agg(F.max("window_end")).first()[0]
-        if as_of is None:
-            return
-        timeline = channel_timeline(stored, channel, as_of, minutes)
-        timeline.write.mode("overwrite").parquet(f"{result}_versions/batch_id={batch_id}")
-        (spark.read.parquet(f"{result}_versions/batch_id={batch_id}")
-         .write.mode("overwrite").parquet(result))
+        stored = spark.read.schema(COUNTS_SCHEMA).parquet(f"{tables}/channel_counts")
+        last_date = stored.agg(F.max("date")).first()[0]
+        micros = stored.where(F.col("date") == last_date).agg(F.unix_micros(F.max("window_end"))).first()[0]
+        if micros is not None:
+            as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+            recent = stored.where(F.col("date") >= (as_of - dt.timedelta(minutes=minutes)).date())
+            channel_timeline(recent, channel, as_of, minutes).write.mode("overwrite").parquet(result)
 
-    messages = valid_messages_stream(chat_stream(spark, source), lateness)
-    counts = rollups.channel_counts(messages, dictionary)
-    return _start(counts, checkpoint, trigger, mode="update",
-                  batch=_upserter(spark, "channel_counts", tables, after=refresh))
+    return start_messages(read_table_stream(spark, source, "chat_records"), f"{tables}/messages", checkpoint, trigger,
+                          derived={f"{tables}/channel_counts": rollup("channel_counts", dictionary)}, after=refresh)
 
 
 def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -216,7 +177,6 @@ def compact_updates(spark: SparkSession, updates: str, table: str, name: str = "
     date partitions in ``table``. The update folders are left in place for the
     operator to remove once the compacted table is verified.
     """
-    from chatlens.sources.sinks import write_by_date
     keys, columns = ROLLUP_KEYS[name], ROLLUP_COLUMNS[name]
     values = [c for c in columns if c not in keys]
     latest = (spark.read.parquet(updates)

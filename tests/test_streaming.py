@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch queries, across micro-batches, repeats and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from chatlens.operators import rollups
 from chatlens.plans.context import ChatData
 from chatlens.sources.chat import chat_messages
-from chatlens.sources.sinks import ROLLUP_COLUMNS
+from chatlens.session import exists
+from chatlens.sources.sinks import ROLLUP_COLUMNS, land_new
 from chatlens.streaming import jobs
 from tests.helpers import assert_same_rows
 
@@ -39,10 +41,12 @@ def test_rollups_stream_equals_batch_across_restart(spark, landed):
     run = tempfile.mkdtemp(prefix="chatlens-run-")
     land(first, folder, 1)
     jobs.drain(jobs.start_rollups(spark, stream_source(folder), dictionary, f"{run}/tables",
-                                  f"{run}/ckpt", jobs.DRAIN_TRIGGER, max_files_per_trigger=1))
+                                  f"{run}/ckpt", jobs.DRAIN_TRIGGER, max_files_per_trigger=1,
+                                  keep_updates=True))
     land(second, folder, 2)
     jobs.drain(jobs.start_rollups(spark, stream_source(folder), dictionary, f"{run}/tables",
-                                  f"{run}/ckpt", jobs.DRAIN_TRIGGER, max_files_per_trigger=1))
+                                  f"{run}/ckpt", jobs.DRAIN_TRIGGER, max_files_per_trigger=1,
+                                  keep_updates=True))
     both = first.unionByName(second)
     msgs = chat_messages(both)
     for name, batch in (("channel_counts", rollups.channel_counts(msgs, dictionary)),
@@ -70,23 +74,51 @@ def test_chat_source_and_running_totals(spark, landed):
                                          f"{run}/ckpt2", jobs.DRAIN_TRIGGER))
     want = (rollups.emote_counts(msgs, dictionary).groupBy("emote_name", "is_free")
             .agg(F.sum("count").alias("total")))
-    assert_same_rows(spark.read.parquet(f"{run}/totals").collect(), want.collect())
+    assert_same_rows(jobs.read_running_totals(spark, f"{run}/totals").collect(), want.collect())
 
 
-def test_upsert_is_idempotent(spark):
-    from chatlens.sources.sinks import upsert_by_key
-    import datetime as dt
+def chat(offset, time, text="Kappa"):
+    """A made-up chat record."""
+    value = '{"channel": "#a", "username": "u", "message": "%s", "time": "%s"}' % (text, time)
+    return 0, offset, dt.datetime(2026, 3, 14, 18, tzinfo=dt.timezone.utc), value
+
+
+def test_wrong_clocks_and_late_records_lose_nothing(spark):
+    """One sender's clock is ten years ahead; later records are hours late or repeat a position."""
+    run = tempfile.mkdtemp(prefix="chatlens-run-")
+    schema = "topic_partition INT, topic_offset BIGINT, received_at TIMESTAMP, value STRING"
+    dictionary = spark.createDataFrame([("Kappa", "1", True, 500)],
+                                       "code STRING, emote_id STRING, is_free BOOLEAN, usage_count BIGINT")
+    drops = [[chat(1, "2036-01-01 00:00:00"), chat(2, "2026-03-14 18:00:00")],
+             [chat(3, "2026-03-14 18:00:01"), chat(4, "2026-03-14 08:00:00"), chat(2, "2026-03-14 18:00:00")],
+             [chat(5, "2026-03-14 18:00:02", "Kappa Kappa")]]
+    for i, rows in enumerate(drops):
+        frame = spark.createDataFrame(rows, schema)
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{run}/landing/part={i}")
+        jobs.drain([jobs.start_rollups(spark, f"{run}/landing/", dictionary, f"{run}/tables", f"{run}/a",
+                                       jobs.DRAIN_TRIGGER),
+                    jobs.start_running_totals(spark, f"{run}/landing/", dictionary, f"{run}/totals", f"{run}/b",
+                                              jobs.DRAIN_TRIGGER)])
+    stored = spark.read.parquet(f"{run}/tables/channel_counts")
+    got = {r[0]: r[1] for r in stored.selectExpr("string(window_end)", "global_emotes").collect()}
+    assert got == {"2036-01-01 00:00:12": 1, "2026-03-14 18:00:12": 4, "2026-03-14 08:00:12": 1}
+    assert [tuple(r) for r in jobs.read_running_totals(spark, f"{run}/totals").collect()] == [("Kappa", True, 6)]
+
+
+def test_running_a_batch_again_changes_nothing(spark):
     run = tempfile.mkdtemp(prefix="chatlens-run-")
-    cols = ROLLUP_COLUMNS["channel_counts"]
-    t = dt.datetime(2026, 3, 14, 18, 0, 12)
-    u1 = spark.createDataFrame([(t, "#a", 1, 0, 1), (t, "#b", 2, 0, 2)], "window_end TIMESTAMP, channel STRING, global_emotes BIGINT, subscriber_emotes BIGINT, total_emotes BIGINT")
-    u2 = spark.createDataFrame([(t, "#a", 3, 1, 4)], "window_end TIMESTAMP, channel STRING, global_emotes BIGINT, subscriber_emotes BIGINT, total_emotes BIGINT")
-    keys = ["channel", "window_end"]
-    upsert_by_key(spark, u1, f"{run}/t", f"{run}/s/0", keys, cols)
-    upsert_by_key(spark, u2, f"{run}/t", f"{run}/s/1", keys, cols)
-    upsert_by_key(spark, u2, f"{run}/t", f"{run}/s/1b", keys, cols)
-    got = spark.read.parquet(f"{run}/t").select(*cols).collect()
-    assert_same_rows(got, [(t, "#a", 3, 1, 4), (t, "#b", 2, 0, 2)])
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 3, 14, 18)), (2, dt.datetime(2026, 3, 14, 18))],
+                                 "k INT, t TIMESTAMP")
+    for batch_id in (0, 0, 1):
+        touched = land_new(rows, F.col("t"), ["k"], f"{run}/t", batch_id)
+    assert touched.count() == 0
+    assert sorted(r["k"] for r in spark.read.parquet(f"{run}/t").collect()) == [1, 2]
+
+
+def test_only_a_missing_path_is_absent(spark):
+    assert not exists(spark, tempfile.mkdtemp() + "/none")
+    with pytest.raises(Exception, match="nosuchscheme"):
+        exists(spark, "nosuchscheme://host/table")
 
 
 def test_backfill_is_idempotent_and_equals_batch(spark, sf0001):
