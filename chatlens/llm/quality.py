@@ -22,6 +22,7 @@ MOST_LABELLED = 20_000
 PAIRS = 100_000
 # Each statistic is cut into ranges of about equal numbers of documents, one weight per range.
 RANGES = 16
+STATISTICS = 20
 STEPS = 600
 BATCH = 1024
 
@@ -31,7 +32,7 @@ def text_statistics(text: str | None) -> list[float]:
     data = (text or "").encode("utf-8", "surrogatepass")
     words, lines = data.split(), data.split(b"\n")
     if not words:
-        return [0.0] * 20
+        return [0.0] * STATISTICS
     count = np.bincount(np.frombuffer(data, np.uint8), minlength=256) / len(data)
     upper, lower, digits = count[65:91].sum(), count[97:123].sum(), count[48:58].sum()
     marks = count[33:48].sum() + count[58:65].sum() + count[91:97].sum() + count[123:127].sum()
@@ -63,9 +64,9 @@ def fit_ranking(stats: np.ndarray, labels: np.ndarray, seed: int = 5) -> dict:
 
     The cut is the quantile of the scores at the share of bad documents.
     """
-    stats = stats.reshape(len(labels), -1)
+    stats = stats.reshape(len(labels), STATISTICS)
     edges = (np.quantile(stats, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T if len(stats)
-             else np.zeros((20, RANGES - 1)))
+             else np.zeros((STATISTICS, RANGES - 1)))
     weight = np.zeros(edges.size + len(edges))
     good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
     if not len(good) or not len(bad):

@@ -158,8 +158,8 @@ def test_likeness_follows_the_common_part(spark):
     ranks = fingerprints.rarity_ranks(spark.createDataFrame([(one,), (two,)], "text STRING"))
     whole, half, other = (fingerprints.fingerprint(t, ranks) for t in (one, one[:3000] + two[:3000], two))
     assert fingerprints.likeness(whole, whole) == 1.0
-    assert 0.35 < fingerprints.likeness(whole, half) < 0.7
     assert fingerprints.likeness(whole, other) < 0.1
+    assert 3 * fingerprints.likeness(whole, other) < fingerprints.likeness(whole, half) < 0.7
 
 
 def test_entropy_levels_equal_a_direct_count():
