@@ -72,14 +72,12 @@ def message_tier_counts(messages: DataFrame, dictionary: DataFrame,
                         extra: tuple[str, ...] = ()) -> DataFrame:
     """Free and paid emote uses per message; messages without emotes give (0, 0).
 
-    Messages arrive hash-partitioned by position (``unique_positions``), so the
-    per-message aggregation needs no further shuffle. ``extra`` message columns
-    are carried through.
+    Counts are aggregated partially before they are shuffled by position.
+    ``extra`` message columns are carried through.
     """
     tagged = tier_tagged_tokens(tokens(messages, extra), dictionary)
     # The message columns are constant per position; grouping by them keeps the
-    # aggregation buffers fixed-width (a hash aggregate) and still reuses the
-    # partitioning by position.
+    # aggregation buffers fixed-width (a hash aggregate).
     return (tagged.groupBy(*POSITION, "channel", "ts", *extra)
             .agg(F.count_if(F.col("is_free")).alias("free"),
                  F.count_if(~F.col("is_free")).alias("paid")))
