@@ -4,11 +4,13 @@ For each component there is a list of all vectors sorted by it. A query reads al
 end that suits the sign of its own component. A vector's score is at least what has been read of
 it plus the worst of each unread list, and at most that plus the last value read of each. Reading
 stops once few vectors can still reach the k-th best; their scores are then resolved in full.
+The bounds of many queries are kept together, as matrix products over what has been read.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ K = 20
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 1024
 # How far the lists are read, as parts of their length, before the bounds are compared again.
-DEPTHS = (0.4, 0.55, 0.7, 0.85, 1.0)
+DEPTHS = (0.7, 0.85, 1.0)
 
 
 class SortedLists:
@@ -29,56 +31,66 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        up = np.argsort(vectors, axis=0, kind="stable").T
-        # [0]: rising, [1]: falling.
-        self.rows = np.stack([up, up[:, ::-1]])
-        self.values = np.take_along_axis(vectors.T[None].astype(np.float64), self.rows, axis=2)
-
-    def top(self, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of all vectors that can be among the k best, but for row ``skip``."""
-        n, d = self.vectors.shape
-        side, lists = (query >= 0).astype(np.intp), np.arange(d)
-        known, unread = np.zeros(n), np.ones((d, n), np.float32)
-        worst = query * self.values[side, lists, -1]
-        done = 0
+        self.values = vectors.astype(np.float32)
+        self.rising = np.sort(self.values, axis=0)
+
+    def read(self, depth: float) -> tuple[np.ndarray, np.ndarray]:
+        """What the components can be at best and at worst once every list is read this far.
+
+        The left half is for lists read from their largest value on, as positive query components
+        want, the right half for lists read from the smallest on. A value that was read is known;
+        any other lies between the last value read and the far end of its list.
+        """
+        x, last = self.values, math.ceil(depth * len(self.values)) - 1
+        low, high = self.rising[0], self.rising[-1]
+        falling, rising = self.rising[-1 - last], self.rising[last]
+        return (np.hstack([np.maximum(x, falling), np.minimum(x, rising)]),
+                np.hstack([np.where(x >= falling, x, low), np.where(x <= rising, x, high)]))
+
+    def top(self, queries: np.ndarray, k: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per query: its number, all rows that can be among its k best, and their scores.
+
+        ``own`` has the row of each query itself, which is left out, or -1.
+        """
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float32)
+        # Bounds are sums in single precision; this is more than they can be off.
+        slack = 1 + 2e-5 * (np.abs(queries).astype(np.float64) @ np.abs(self.values).max(axis=0))
+        left = np.arange(len(queries))
         for depth in DEPTHS:
-            upto = min(n, math.ceil(depth * n))
-            rows = self.rows[side, lists, done:upto]
-            parts = self.values[side, lists, done:upto] * query[:, None]
-            known += np.bincount(rows.ravel(), parts.ravel(), n)
-            np.put_along_axis(unread, rows, 0, axis=1)
-            done = upto
-            last = parts[:, -1] if parts.shape[1] else worst
-            # Rounded up, as the sum is made in single precision.
-            most = known + (last.astype(np.float32) @ unread) + 1e-5 * np.abs(last).sum() + 1
-            least = known + (worst.astype(np.float32) @ unread)
-            if skip >= 0:
-                most[skip] = least[skip] = -np.inf
-            if k < n - 1:
+            best, worst = self.read(depth)
+            most, least = signed[left] @ best.T, signed[left] @ worst.T
+            inside = np.flatnonzero(own[left] >= 0)
+            most[inside, own[left][inside]] = least[inside, own[left][inside]] = -np.inf
+            if k < len(self.vectors) - 1:
                 # The scores of the k that lead so far are resolved: they are a bound for all others.
-                leaders = np.argpartition(-(most + least), k - 1)[:k]
-                bound = (self.vectors[leaders] @ query).min()
+                leaders = np.argpartition(-(most + least), k - 1, axis=1)[:, :k]
+                bound = np.einsum("qkd,qd->qk", self.vectors[leaders], queries[left]).min(axis=1) - slack[left]
             else:
-                bound = -np.inf
-            left = np.flatnonzero(most >= bound)
-            if len(left) <= max(4 * k, n // 16) or done == n:
-                left = left[left != skip]
-                return left, self.vectors[left] @ query
-        return np.arange(0), np.arange(0)
+                bound = np.full(len(left), -np.inf)
+            able = most >= bound[:, None]
+            done = (able.sum(axis=1) <= max(4 * k, len(self.vectors) // 16)) | (depth == DEPTHS[-1])
+            for i in np.flatnonzero(done):
+                rows = np.flatnonzero(able[i])
+                rows = rows[rows != own[left[i]]]
+                yield left[i], rows, self.vectors[rows] @ queries[left[i]]
+            left = left[~done]
+            if not len(left):
+                return
 
 
 def _search(k: int):
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(queries) and len(candidates):
-            ids = candidates["vec_id"].to_numpy()
+            ids, asked = candidates["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
             place = {v: i for i, v in enumerate(ids.tolist())}
             lists = SortedLists(np.stack(candidates["vector"].to_numpy()).astype(np.int64))
-            for query_id, vector in zip(queries["vec_id"].tolist(), queries["vector"]):
-                rows, scores = lists.top(np.asarray(vector, np.int64), k, place.get(query_id, -1))
+            own = np.array([place.get(v, -1) for v in asked.tolist()])
+            for i, rows, scores in lists.top(np.stack(queries["vector"].to_numpy()).astype(np.int64), k, own):
                 best = np.lexsort([ids[rows], -scores])[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                out.append(np.stack([np.full(len(best), asked[i]), ids[rows][best], scores[best]], axis=1))
+        found = np.concatenate(out) if out else np.empty((0, 3), np.int64)
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
     return run
 
 
