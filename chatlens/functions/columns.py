@@ -13,6 +13,9 @@ SECONDS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Listing metadata times: ISO-8601 ending in Z, with an optional fraction.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
 
+# Address of an emote's image.
+IMAGE_URL = "http://static-cdn.jtvnw.net/emoticons/v1/{id}/5.0"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,6 +63,11 @@ def scaled_truncate(c, scale: float) -> Column:
     return (F.lit(float(scale)).cast("double") * _col(c).cast("double")).cast("bigint")
 
 
+def image_url(emote_id, template: str = IMAGE_URL) -> Column:
+    """Where an emote's image is, from its id."""
+    return F.replace(F.lit(template), F.lit("{id}"), _col(emote_id))
+
+
 def numeric_id(c) -> Column:
     """Decimal-digit id text -> DECIMAL(38,0) for numeric ordering (10 beats 9)."""
     return _col(c).try_cast("decimal(38,0)")

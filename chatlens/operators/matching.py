@@ -45,8 +45,9 @@ def dictionary_codes(dictionary: DataFrame, is_free: bool | None = None) -> Data
     return small_side(d)
 
 
-def occurrences(tok: DataFrame, dictionary: DataFrame, is_free: bool | None = None) -> DataFrame:
-    """Tokens that equal a dictionary code, as (position, pos, channel, ts, emote_name, is_free).
+def occurrences(tok: DataFrame, dictionary: DataFrame, is_free: bool | None = None,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Tokens that equal a dictionary code, as (position, pos, channel, ts, emote_name, is_free, *extra).
 
     ``is_free`` limits the match to one tier; None matches both tiers, so a code
     present in both gives two rows.
@@ -54,7 +55,7 @@ def occurrences(tok: DataFrame, dictionary: DataFrame, is_free: bool | None = No
     d = dictionary_codes(dictionary, is_free)
     return (tok.join(d, tok["token"] == d["code"], "inner")
             .select(*POSITION, "pos", "channel", "ts",
-                    F.col("token").alias("emote_name"), "is_free"))
+                    F.col("token").alias("emote_name"), "is_free", *extra))
 
 
 def tier_tagged_tokens(tok: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import channel_name, scaled_truncate
+from chatlens.functions.columns import IMAGE_URL, channel_name, image_url, scaled_truncate
 from chatlens.session import as_utc
 from chatlens.operators.joins import small_side
 
@@ -86,6 +86,20 @@ def top_emotes(totals: DataFrame, dictionary: DataFrame, k: int = DEFAULT_K) ->
             .select("is_free", "rank", "emote_name", "count", "emote_id"))
 
 
+def emote_boards(emote_counts: DataFrame, dictionary: DataFrame, as_of: dt.datetime,
+                 lookback_minutes: float = DEFAULT_LOOKBACK_MINUTES, k: int = DEFAULT_K,
+                 url_template: str = IMAGE_URL) -> DataFrame:
+    """For every channel, its first k emotes per tier by uses (ties by name), with ids and images."""
+    totals = (lookback_filter(emote_counts.where(F.col("channel").startswith("#")), as_of, lookback_minutes)
+              .groupBy(channel_name("channel").alias("channel"), "is_free", "emote_name")
+              .agg(F.sum("count").alias("count")))
+    w = Window.partitionBy("channel", "is_free").orderBy(F.col("count").desc(), F.col("emote_name").asc())
+    ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return (attach_emote_ids(ranked, dictionary)
+            .select("channel", "is_free", "rank", "emote_name", "count", "emote_id",
+                    image_url("emote_id", url_template).alias("image_url")))
+
+
 def topic_totals(topic_counts: DataFrame) -> DataFrame:
     return topic_counts.groupBy("emote_name").agg(F.sum("count").alias("count"))
 

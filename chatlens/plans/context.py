@@ -24,10 +24,9 @@ from chatlens.sources import chat as chat_src
 from chatlens.sources.archive import load_archive
 from chatlens.sources.catalog import TOPIC_IDS_PATH, object_entries, unreadable_files, GLOBAL_EMOTES_PATH
 from chatlens.sources.listings import listed_video_ids
-from chatlens.sources.sinks import ROLLUP_COLUMNS, read_by_date, write_by_date
+from chatlens.sources.sinks import ROLLUP_COLUMNS, latest_window, read_by_date, read_stored, write_by_date
 from chatlens.sources.tables import read_table, table_path
 
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 SOURCES = ("chat_records", "archive_chat", "video_pages", "catalog_files", "channel_emote_sets")
 
 # Written intermediate tables, per session, landed files and name.
@@ -35,9 +34,10 @@ _WRITTEN: dict[tuple, str] = {}
 
 
 class ChatData:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: str | None = None):
         self.spark = use_utc(spark)
         self.data_dir = data_dir.rstrip("/")
+        self.tables = tables
         self._files: tuple | None = None
 
     # -- landed tables -------------------------------------------------------
@@ -154,6 +154,8 @@ class ChatData:
         raise ValueError(name)
 
     def rollup_path(self, name: str) -> str:
+        if self.tables:
+            return f"{self.tables.rstrip('/')}/{name}"
         return self._written(name, lambda: self.build_rollup(name), write_by_date)
 
     def rollup(self, name: str, start: dt.datetime | None = None,
@@ -164,8 +166,7 @@ class ChatData:
     # -- report defaults -----------------------------------------------------
     def latest_window(self) -> dt.datetime | None:
         """Latest stored window_end: the default reference time of reports."""
-        micros = self.rollup("channel_counts").agg(F.unix_micros(F.max("window_end"))).first()[0]
-        return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+        return latest_window(read_stored(self.spark, self.rollup_path("channel_counts"), ROLLUP_COLUMNS["channel_counts"]))
 
     def leading_channel(self, as_of: dt.datetime, minutes: float) -> str | None:
         """Channel (without '#') with most uses in (as_of - minutes, as_of]; default subject."""

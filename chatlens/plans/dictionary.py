@@ -9,12 +9,19 @@ from chatlens.operators import audits
 from chatlens.operators import dictionary as dic
 from chatlens.plans.context import ChatData
 from chatlens.session import run_folder
-from chatlens.sources.catalog import TOPIC_IDS_PATH, object_entries
+from chatlens.sources.catalog import TOPIC_IDS_PATH, object_entries, unreadable_files
 
 
-def dictionary_read(spark: SparkSession, data_dir: str, path: str = TOPIC_IDS_PATH) -> DataFrame:
-    """One landed JSON object as (key, value); the later of repeated keys wins."""
-    return object_entries(ChatData(spark, data_dir).table("catalog_files"), path)
+def dictionary_read(spark: SparkSession, data_dir: str, path: str = TOPIC_IDS_PATH,
+                    errors: str | None = None) -> DataFrame:
+    """One landed JSON object as (key, value); the later of repeated keys wins.
+
+    A body that is no JSON object gives no rows and is reported in the table ``errors``.
+    """
+    data = ChatData(spark, data_dir)
+    files = data.table("catalog_files")
+    unreadable_files(files, [path]).write.mode("overwrite").parquet(errors or run_folder(data.spark, "catalog_errors"))
+    return object_entries(files, path)
 
 
 def global_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ _QUERIES = {
     "viewer_emote_rate": (("chat", "dictionary", "rollups", "listing"), "viewer_emote_rate"),
     "game_emote_totals": (("chat", "dictionary", "rollups", "listing"), "game_emote_totals"),
     "channel_emote_diversity": (("chat", "dictionary"), "channel_emote_diversity"),
+    "chatter_emotes": (("chat", "dictionary"), "chatter_emotes"),
+    "audience_overlap": (("chat",), "audience_overlap"),
+    "paid_emote_reach": (("chat", "dictionary"), "paid_emote_reach"),
+    "emote_first_seen": (("chat", "dictionary"), "emote_first_seen"),
+    "video_highlights": (("dictionary",), "video_highlights"),
 }
 
 _VIEWS = {"chat": "chat_views", "dictionary": "dictionary_views", "rollups": "rollup_views",

@@ -58,13 +58,18 @@ def topic_counts(spark: SparkSession, data_dir: str, topic: str = m.DEFAULT_TOPI
     return rollups.topic_counts(ChatData(spark, data_dir).messages(), topic)
 
 
-def sliding_counts(spark: SparkSession, data_dir: str, length_seconds: int = 60,
+def sliding_counts(spark: SparkSession, data_dir: str, length_seconds: int = 12,
                    slide_seconds: int = 12) -> DataFrame:
-    """Per-channel uses over overlapping windows (one-minute windows every 12 s by default)."""
+    """Per-channel uses over windows that may overlap."""
     data = ChatData(spark, data_dir)
     return rollups.sliding_counts(data.messages(), data.dictionary(), length_seconds, slide_seconds)
 
 
+def minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel uses over one-minute windows that start every 12 seconds."""
+    return sliding_counts(spark, data_dir, 60, 12)
+
+
 def global_emote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform-wide free vs paid uses per window, with message and channel counts."""
     return rollups.global_emote_trend(ChatData(spark, data_dir).tier_counts())

@@ -107,6 +107,17 @@ def live_timeline(spark: SparkSession, data_dir: str, channel: str | None = None
     return spark.read.parquet(f"{run}/timeline").select("time", "free", "paid", "total").orderBy("time")
 
 
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel's board of top emotes, as the dashboard job last refreshed it."""
+    data, run, source = _setup(spark, data_dir, "live_dashboard")
+    jobs.drain(jobs.start_dashboard(spark, source, data.dictionary(), data.topic_ids(), f"{run}/tables",
+                                    f"{run}/boards", f"{run}/checkpoint", trigger=jobs.DRAIN_TRIGGER))
+    if not exists(spark, f"{run}/boards/emotes"):  # no message ever came
+        return spark.createDataFrame([], "channel STRING, is_free BOOLEAN, rank INT, emote_name STRING, "
+                                         "count BIGINT, emote_id STRING, image_url STRING")
+    return spark.read.parquet(f"{run}/boards/emotes")
+
+
 def chat_ingest(spark: SparkSession, data_dir: str, host: str = irc.DEFAULT_HOST) -> DataFrame:
     """Capture job: raw reads to published JSON records; login failures reported beside them."""
     data = ChatData(spark, data_dir)

@@ -31,7 +31,7 @@ def _parsed(pages: DataFrame, schema: str, array_field: str) -> DataFrame:
 
 def _rejects(parsed: DataFrame, array_field: str) -> DataFrame:
     return (parsed.where(F.col("_items").isNull())
-            .select("page_id", F.when(F.col("_p").isNull(), F.lit("not_json"))
+            .select("page_id", F.when(F.expr("try_parse_json(body)").isNull(), F.lit("not_json"))
                     .otherwise(F.lit(f"no_{array_field}")).alias("reason"), "body"))
 
 

@@ -29,6 +29,14 @@ ROLLUP_COLUMNS = {
     "topic_counts": ["window_end", "emote_name", "count"],
 }
 
+TYPES = {"window_end": "TIMESTAMP", "channel": "STRING", "emote_name": "STRING", "is_free": "BOOLEAN",
+         DATE_COL: "DATE"}
+
+
+def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A stored rollup with its date; one without rows yet is read as empty."""
+    return spark.read.schema(", ".join(f"{c} {TYPES.get(c, 'BIGINT')}" for c in [*columns, DATE_COL])).parquet(path)
+
 
 def with_date(df: DataFrame, ts_col: str = "window_end") -> DataFrame:
     return df.withColumn(DATE_COL, F.to_date(F.col(ts_col)))
@@ -53,7 +61,7 @@ def read_by_date(spark: SparkSession, path: str, columns: list[str],
     filter from a predicate on ``window_end``, and without it every date is
     listed and scanned.
     """
-    df = spark.read.parquet(path)
+    df = read_stored(spark, path, columns)
     if start is not None:
         start = as_utc(start)
         df = df.where((F.col(DATE_COL) >= F.lit(start.date())) & (F.col(ts_col) > F.lit(start)))
@@ -63,6 +71,13 @@ def read_by_date(spark: SparkSession, path: str, columns: list[str],
     return df.select(*columns)
 
 
+def latest_window(stored: DataFrame) -> dt.datetime | None:
+    """The latest window_end of a stored rollup; times are read from its last date only."""
+    last = stored.agg(F.max(DATE_COL)).first()[0]
+    micros = stored.where(F.col(DATE_COL) == F.lit(last)).agg(F.unix_micros(F.max("window_end"))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 # Parts of a day in which live tables are rewritten.
 BUCKET_MINUTES = 10
 BUCKET = [DATE_COL, "bucket"]

@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlens.functions.columns import tumbling_end
 from chatlens.operators import rollups
 from chatlens.operators.matching import occurrences, tokens
+from chatlens.functions.columns import IMAGE_URL, image_url, tumbling_end
+from chatlens.operators import reports
 from chatlens.operators.reports import DEFAULT_LOOKBACK_MINUTES, channel_timeline
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION, classify_records
-from chatlens.sources.sinks import ROLLUP_COLUMNS, ROLLUP_KEYS, land_new, with_bucket, write_buckets, write_by_date
+from chatlens.sources.sinks import (
+    ROLLUP_COLUMNS, ROLLUP_KEYS, land_new, latest_window, read_by_date, with_bucket, write_buckets, write_by_date,
+)
 from chatlens.sources.tables import read_table_stream
 
 LIVE_TRIGGER = {"processingTime": "6 seconds"}
@@ -87,19 +90,59 @@ def rollup(name: str, dictionary: DataFrame) -> Derive:
     return lambda messages: count(messages, dictionary).select(*ROLLUP_COLUMNS[name])
 
 
-def start_rollups(spark: SparkSession, source: str, dictionary: DataFrame, tables: str,
+def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: DataFrame, tables: str,
                   checkpoint: str, trigger: dict = LIVE_TRIGGER, quarantine: str | None = None,
                   names=("channel_counts", "emote_counts", "topic_counts"),
-                  max_files_per_trigger: int | None = None, keep_updates: bool = False) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, keep_updates: bool = False,
+                  after: Callable[[int], None] | None = None) -> StreamingQuery:
     """The live job: keep the rollup tables under ``tables`` current, one row per key.
 
     The topic is read and decoded once for all of them. ``dictionary`` should be a written table,
-    as every micro-batch reads it.
+    as every micro-batch reads it. ``source`` is a folder of landed records, or a stream of them
+    such as ``chatlens.sources.broker.read_topic`` gives.
     """
-    records = read_table_stream(spark, source, "chat_records", max_files_per_trigger)
+    records = (source if isinstance(source, DataFrame)
+               else read_table_stream(spark, source, "chat_records", max_files_per_trigger))
     return start_messages(records, f"{tables}/messages", checkpoint, trigger, quarantine,
                           {f"{tables}/{n}": rollup(n, dictionary) for n in names},
-                          f"{tables}/_updates" if keep_updates else None)
+                          f"{tables}/_updates" if keep_updates else None, after)
+
+
+def start_landing(records: DataFrame, sink: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Land a stream of chat records as they are, each position once."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        land_new(batch, F.col("received_at"), POSITION, sink, batch_id)
+
+    return _start(records, checkpoint, trigger, batch=store)
+
+
+def start_dashboard(spark: SparkSession, source: str | DataFrame, dictionary: DataFrame, topic_ids: DataFrame,
+                    tables: str, boards: str, checkpoint: str, minutes: int = DEFAULT_LOOKBACK_MINUTES,
+                    k: int = reports.DEFAULT_K, url_template: str = IMAGE_URL,
+                    trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Keep the rollups current and, after each micro-batch, the boards read from them.
+
+    ``boards`` gets ``emotes`` (each channel's top emotes), ``channels`` and ``topics``.
+    """
+    def refresh(batch_id: int) -> None:
+        as_of = latest_window(spark.read.schema(COUNTS_SCHEMA).parquet(f"{tables}/channel_counts"))
+        if as_of is None:
+            return
+        start = as_of - dt.timedelta(minutes=minutes)
+
+        def recent(name: str) -> DataFrame:
+            return read_by_date(spark, f"{tables}/{name}", ROLLUP_COLUMNS[name], start, as_of)
+
+        topics = reports.topic_totals(read_by_date(spark, f"{tables}/topic_counts", ROLLUP_COLUMNS["topic_counts"]))
+        made = {
+            "channels": reports.top_channels(reports.channel_totals(recent("channel_counts"), as_of, minutes), k),
+            "emotes": reports.emote_boards(recent("emote_counts"), dictionary, as_of, minutes, k, url_template),
+            "topics": reports.top_topic_emotes(topics, topic_ids, k).withColumn("image_url", image_url("emote_id", url_template)),
+        }
+        for name, board in made.items():
+            board.write.mode("overwrite").parquet(f"{boards}/{name}")
+
+    return start_rollups(spark, source, dictionary, tables, checkpoint, trigger, after=refresh)
 
 
 def start_replay(spark: SparkSession, source: str, dictionary: DataFrame, start: dict[int, int],
@@ -142,10 +185,8 @@ def start_live_timeline(spark: SparkSession, source: str, dictionary: DataFrame,
     """Keep channel_counts current and recompute one channel's timeline into ``result``."""
     def refresh(batch_id: int) -> None:
         stored = spark.read.schema(COUNTS_SCHEMA).parquet(f"{tables}/channel_counts")
-        last_date = stored.agg(F.max("date")).first()[0]
-        micros = stored.where(F.col("date") == last_date).agg(F.unix_micros(F.max("window_end"))).first()[0]
-        if micros is not None:
-            as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        as_of = latest_window(stored)
+        if as_of is not None:
             recent = stored.where(F.col("date") >= (as_of - dt.timedelta(minutes=minutes)).date())
             channel_timeline(recent, channel, as_of, minutes).write.mode("overwrite").parquet(result)
 

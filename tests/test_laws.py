@@ -53,7 +53,9 @@ def test_running_sum_ends_at_scaled_total(spark, odd):
 
 
 def test_listings_on_odd_pages(spark, odd):
-    assert listings.normalize_videos(spark, odd).count() >= 0
+    listed = (spark.read.parquet(f"{odd}/video_pages.parquet")
+              .agg(F.expr("sum(json_array_length(get_json_object(body, '$.vods')))")).first()[0])
+    assert listings.normalize_videos(spark, odd).count() == listed
     s = listings.stream_summary(spark, odd)
     assert s.where("channels < 0").count() == 0
     assert listings.active_channels(spark, odd).count() <= 500

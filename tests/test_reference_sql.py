@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatlens.plans import chat, dictionary, listings, reports, rollups
+from chatlens.plans import audience, chat, dictionary, listings, reports, rollups
 from chatlens.plans import reference_sql
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -36,7 +36,7 @@ QUERIES = {
     "topic_totals": reports.topic_totals,
     "top_channels": reports.top_channels,
     "hourly_channel_counts": rollups.hourly_channel_counts,
-    "sliding_counts": rollups.sliding_counts,
+    "sliding_counts": rollups.minute_counts,
     "free_occurrences": rollups.free_occurrences,
     "paid_occurrences": rollups.paid_occurrences,
     "topic_channel_spread": chat.topic_channel_spread,
@@ -54,6 +54,11 @@ QUERIES = {
     "viewer_emote_rate": listings.viewer_emote_rate,
     "game_emote_totals": listings.game_emote_totals,
     "channel_emote_diversity": rollups.channel_emote_diversity,
+    "chatter_emotes": audience.chatter_emotes,
+    "audience_overlap": audience.audience_overlap,
+    "paid_emote_reach": audience.paid_emote_reach,
+    "emote_first_seen": audience.emote_first_seen,
+    "video_highlights": audience.video_highlights,
 }
 
 
