@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.operators.joins import small_side
 from chatlens.operators.matching import POSITION
 
 
@@ -14,10 +13,12 @@ def dedupe_content(messages: DataFrame) -> DataFrame:
 
     Nulls group together. Earliest means smallest (received_at, partition,
     offset); min over a struct and count are both partial aggregates, so a
-    spam message repeated a million times collapses map-side.
+    spam message repeated a million times collapses map-side. The aggregation
+    sorts its keys; a hash of the content leads them, so texts are rarely compared.
     """
     first = F.min(F.struct("received_at", *POSITION))
-    return (messages.groupBy("channel", "username", "message", "ts")
+    content = ["channel", "username", "message", "ts"]
+    return (messages.withColumn("_hash", F.xxhash64(*content)).groupBy("_hash", *content)
             .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
             .select("channel", "username", "message", "ts",
                     F.col("_first.topic_partition").alias("topic_partition"),
@@ -54,7 +55,6 @@ def unmatched_candidates(tok: DataFrame, entries: DataFrame, dictionary: DataFra
     """
     codes = (entries.select("code", "is_free").distinct()
              .join(dictionary.select("code", "is_free"), ["code", "is_free"], "left_anti"))
-    codes = small_side(codes)
     per_channel = (tok.groupBy(F.col("token").alias("code"), "channel")
                    .agg(F.count(F.lit(1)).alias("n")))
     return (per_channel.join(codes, "code")
@@ -64,8 +64,8 @@ def unmatched_candidates(tok: DataFrame, entries: DataFrame, dictionary: DataFra
 
 def dictionary_coverage(tok: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per channel: non-empty tokens, dictionary hits, and misses only by letter case."""
-    codes = small_side(dictionary.select(F.col("code").alias("_hit")).distinct())
-    lowered = small_side(dictionary.select(F.lower("code").alias("_low")).distinct())
+    codes = dictionary.select(F.col("code").alias("_hit")).distinct()
+    lowered = dictionary.select(F.lower("code").alias("_low")).distinct()
     per_token = (tok.where(F.col("token") != "")
                  .groupBy("channel", "token").agg(F.count(F.lit(1)).alias("n")))
     tagged = (per_token.join(codes, F.col("token") == F.col("_hit"), "left")

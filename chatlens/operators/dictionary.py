@@ -65,7 +65,7 @@ def historical_usage(archive_rows: DataFrame, entries: DataFrame) -> DataFrame:
     joined to the catalog codes and counted per code before the join to the
     entries, so the shuffle carries one partial row per code and task.
     """
-    codes = small_side(entries.select("code").distinct())
+    codes = entries.select("code").distinct()
     per_code = (archive_rows.where(F.col("message").isNotNull())
                 .select(F.explode(F.split("message", " ", -1)).alias("code"))
                 .join(codes, "code", "left_semi")

@@ -1,24 +1,24 @@
-"""Size-checked broadcast for dimension-like join sides."""
+"""Size-checked broadcast for join sides whose size Spark can't tell beforehand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast. The emote dictionary is a
-# few thousand rows after the usage cut; a full catalog of about a million codes
-# (~60 MB) still fits. Anything larger joins by shuffle, with AQE skew handling.
-BROADCAST_MAX_ROWS = 2_000_000
+# What a side may measure and still be sent to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
+_ROW_BYTES = 32
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+def small_side(df: DataFrame, most: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its values take at most ``most`` bytes, else ``df`` unchanged.
 
-    The check runs a bounded count: at most ``max_rows + 1`` rows are counted,
-    so it stays cheap even when the side turns out to be large. Streaming
-    DataFrames are returned unchanged.
+    For derived sides of plain columns; a stored table needs no check, as Spark knows its size.
+    Larger sides join by shuffle, with adaptive skew handling. Streaming DataFrames are returned
+    unchanged.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(_ROW_BYTES))
+    size = df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= most else df

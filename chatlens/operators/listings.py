@@ -40,13 +40,17 @@ def active_channels(streams: DataFrame, snapshot_at: dt.datetime, stream_type: s
 
 
 def stream_summary(streams: DataFrame, game: str | None = None) -> DataFrame:
-    """Per snapshot: distinct live channels and their viewers (each channel once)."""
+    """Per snapshot: distinct live channels and their viewers (each channel once).
+
+    A snapshot whose entries name no channel has none, and no viewers.
+    """
     s = streams if game is None else streams.where(F.col("game") == F.lit(game))
     per_channel = (s.select("snapshot_at", ascii_lower("channel_name").alias("channel"), "viewers")
-                   .where(F.col("channel").isNotNull())
                    .groupBy("snapshot_at", "channel").agg(F.max("viewers").alias("viewers")))
+    named = F.sum(F.when(F.col("channel").isNotNull(), F.col("viewers")))
     return (per_channel.groupBy("snapshot_at")
-            .agg(F.count("channel").alias("channels"), F.sum("viewers").alias("viewers")))
+            .agg(F.count("channel").alias("channels"),
+                 F.when(F.count("channel") == 0, 0).otherwise(named).alias("viewers")))
 
 
 def top_videos(videos: DataFrame, as_of: dt.datetime | None = None, game: str | None = None,

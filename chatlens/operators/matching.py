@@ -5,9 +5,9 @@ repeated, leading and trailing spaces give empty tokens, and tabs, no-break
 spaces and U+2028 stay inside tokens. Matching is exact and case-sensitive. A
 code in both tiers matches twice, once per tier.
 
-The dictionary side is small after the usage cut and is broadcast when its
-measured size allows (``small_side``); the token side is never shuffled for
-the match itself.
+The dictionary is a stored table of a few thousand rows after the usage cut, so
+Spark knows its size and broadcasts it; only a dictionary too large for that
+makes the match shuffle tokens.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.operators.joins import small_side
-
 DEFAULT_TOPIC = "Footy"
 POSITION = ["topic_partition", "topic_offset"]
 
@@ -33,16 +31,20 @@ def tokens(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                     "token", *extra))
 
 
-def topic_tokens(tok: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Tokens containing ``topic`` as a case-sensitive substring."""
-    return tok.where(F.col("token").contains(F.lit(topic)))
+def topic_tokens(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Tokens containing ``topic`` as a case-sensitive substring.
+
+    Messages without it are left out first, before they are shuffled or split.
+    """
+    about = messages.where(F.col("message").contains(F.lit(topic)))
+    return tokens(about).where(F.col("token").contains(F.lit(topic)))
 
 
 def dictionary_codes(dictionary: DataFrame, is_free: bool | None = None) -> DataFrame:
     d = dictionary.select("code", "is_free")
     if is_free is not None:
         d = d.where(F.col("is_free") == F.lit(is_free))
-    return small_side(d)
+    return d
 
 
 def occurrences(tok: DataFrame, dictionary: DataFrame, is_free: bool | None = None,
@@ -73,7 +75,7 @@ def message_tier_counts(messages: DataFrame, dictionary: DataFrame,
                         extra: tuple[str, ...] = ()) -> DataFrame:
     """Free and paid emote uses per message; messages without emotes give (0, 0).
 
-    Counts are aggregated partially before they are shuffled by position.
+    Messages from ``chat_messages`` lie partitioned by position, so this shuffles nothing.
     ``extra`` message columns are carried through.
     """
     tagged = tier_tagged_tokens(tokens(messages, extra), dictionary)

@@ -71,8 +71,7 @@ def emote_totals(emote_counts: DataFrame, channel: str, as_of: dt.datetime,
 def attach_emote_ids(rows: DataFrame, dictionary: DataFrame,
                      code_col: str = "emote_name") -> DataFrame:
     """Add the dictionary id of the same code and tier; a miss keeps the row with null."""
-    ids = small_side(dictionary.select(F.col("code").alias("_code"),
-                                       F.col("is_free").alias("_tier"), "emote_id"))
+    ids = dictionary.select(F.col("code").alias("_code"), F.col("is_free").alias("_tier"), "emote_id")
     cond = (F.col(code_col) == F.col("_code")) & (F.col("is_free") == F.col("_tier"))
     return rows.join(ids, cond, "left").drop("_code", "_tier")
 

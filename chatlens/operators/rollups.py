@@ -21,10 +21,8 @@ WINDOW_SECONDS = 12
 TIER_SUMS = ["global_emotes", "subscriber_emotes", "total_emotes"]
 
 
-def _window(seconds: int = WINDOW_SECONDS, slide: int | None = None):
-    if slide is None or slide == seconds:
-        return F.window("ts", f"{int(seconds)} seconds")
-    return F.window("ts", f"{int(seconds)} seconds", f"{int(slide)} seconds")
+def _window(seconds: int = WINDOW_SECONDS):
+    return F.window("ts", f"{int(seconds)} seconds")
 
 
 def _tier_counts():
@@ -56,7 +54,7 @@ def emote_counts(messages: DataFrame, dictionary: DataFrame,
 def topic_counts(messages: DataFrame, topic: str = DEFAULT_TOPIC,
                  seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Uses per (window_end, topic token) over all channels; no dictionary."""
-    tok = topic_tokens(tokens(messages), topic)
+    tok = topic_tokens(messages, topic)
     return (tok.groupBy(_window(seconds).alias("w"), F.col("token").alias("emote_name"))
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.end").alias("window_end"), "emote_name", "count"))
@@ -64,14 +62,20 @@ def topic_counts(messages: DataFrame, topic: str = DEFAULT_TOPIC,
 
 def sliding_counts(messages: DataFrame, dictionary: DataFrame,
                    length_seconds: int, slide_seconds: int) -> DataFrame:
-    """Per-channel sums over windows [k*S, k*S+L); a message counts in every window holding it."""
+    """Per-channel sums over windows [k*S, k*S+L); a message counts in every window holding it.
+
+    Tokens are counted once, in panes as long as the slide; each window adds up its panes.
+    """
     if length_seconds % slide_seconds:
         raise ValueError("slide must divide window length")
-    tagged = tier_tagged_tokens(tokens(messages), dictionary)
-    return (tagged.groupBy(_window(length_seconds, slide_seconds).alias("w"), "channel")
-            .agg(*_tier_counts())
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "channel", *TIER_SUMS))
+    panes = channel_counts(messages, dictionary, slide_seconds)
+    later = F.explode(F.sequence(F.lit(0), F.lit(length_seconds - slide_seconds), F.lit(slide_seconds)))
+    ends = panes.select("window_end", "channel", *TIER_SUMS, later.alias("later"))
+    end = F.col("window_end") + F.make_dt_interval(secs=F.col("later"))
+    return (ends.groupBy(end.alias("window_end"), "channel")
+            .agg(*[F.sum(c).alias(c) for c in TIER_SUMS])
+            .select((F.col("window_end") - F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_start"),
+                    "window_end", "channel", *TIER_SUMS))
 
 
 def global_emote_trend(tier_counts: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -34,12 +34,12 @@ def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per single-space token of every valid message."""
-    return _tokens(ChatData(spark, data_dir).messages())
+    return _tokens(ChatData(spark, data_dir).spoken())
 
 
 def topic_tokens(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Tokens containing the topic word, case-sensitively."""
-    return _topic_tokens(_tokens(ChatData(spark, data_dir).messages()), topic)
+    return _topic_tokens(ChatData(spark, data_dir).spoken(), topic)
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def login_failures(spark: SparkSession, data_dir: str, host: str = irc.DEFAULT_H
 
 def topic_channel_spread(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per topic token: distinct channels, uses and first appearance."""
-    tok = _topic_tokens(_tokens(ChatData(spark, data_dir).messages()), topic)
+    tok = _topic_tokens(ChatData(spark, data_dir).spoken(), topic)
     return (tok.groupBy(F.col("token").alias("emote_name"))
             .agg(F.count_distinct("channel").alias("channels"),
                  F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_seen")))

@@ -58,6 +58,10 @@ class ChatData:
         """Valid chat messages, one per record position."""
         return chat_src.chat_messages(self.table("chat_records"))
 
+    def spoken(self) -> DataFrame:
+        """Channel, time and text of the messages: all that matching and window rollups need."""
+        return chat_src.chat_messages(self.table("chat_records"), ("channel", "message", "ts"))
+
     def rejects(self) -> DataFrame:
         return chat_src.chat_rejects(self.table("chat_records"))
 
@@ -132,7 +136,7 @@ class ChatData:
 
     def dictionary_path(self) -> str:
         def write(df, path):
-            df.coalesce(1).write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").parquet(path)
         return self._written("dictionary", self.build_dictionary, write)
 
     def dictionary(self) -> DataFrame:
@@ -144,7 +148,7 @@ class ChatData:
 
     # -- rollups -------------------------------------------------------------
     def build_rollup(self, name: str, messages: DataFrame | None = None) -> DataFrame:
-        messages = self.messages() if messages is None else messages
+        messages = self.spoken() if messages is None else messages
         if name == "channel_counts":
             return rollups.channel_counts(messages, self.dictionary())
         if name == "emote_counts":

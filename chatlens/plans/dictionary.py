@@ -81,7 +81,7 @@ def emote_dictionary(spark: SparkSession, data_dir: str, out: str | None = None,
     """
     data = ChatData(spark, data_dir)
     out = out or run_folder(data.spark, "emote_dictionary")
-    data.build_dictionary(min_count).coalesce(1).write.mode("overwrite").parquet(f"{out}/table")
+    data.build_dictionary(min_count).write.mode("overwrite").parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     write_exports(dic.dictionary_exports(table), f"{out}/exports")
     data.catalog_errors().write.mode("overwrite").parquet(f"{out}/catalog_errors")

@@ -13,56 +13,56 @@ from chatlens.plans.context import ChatData
 def free_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens that are free emotes."""
     data = ChatData(spark, data_dir)
-    return m.occurrences(m.tokens(data.messages()), data.dictionary(), True)
+    return m.occurrences(m.tokens(data.spoken()), data.dictionary(), True)
 
 
 def paid_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens that are paid emotes."""
     data = ChatData(spark, data_dir)
-    return m.occurrences(m.tokens(data.messages()), data.dictionary(), False)
+    return m.occurrences(m.tokens(data.spoken()), data.dictionary(), False)
 
 
 def emote_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emote occurrences of both tiers; a code in both tiers gives two rows."""
     data = ChatData(spark, data_dir)
-    return m.occurrences(m.tokens(data.messages()), data.dictionary())
+    return m.occurrences(m.tokens(data.spoken()), data.dictionary())
 
 
 def message_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free and paid emote uses within each message."""
     data = ChatData(spark, data_dir)
-    return m.message_tier_counts(data.messages(), data.dictionary()).select(
+    return m.message_tier_counts(data.spoken(), data.dictionary()).select(
         *m.POSITION, "channel", "ts", "free", "paid")
 
 
 def message_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message: map of free emote code -> uses."""
     data = ChatData(spark, data_dir)
-    return m.message_histogram(data.messages(), data.dictionary())
+    return m.message_histogram(data.spoken(), data.dictionary())
 
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free, paid and total uses per channel and 12-second window, zero rows kept."""
     data = ChatData(spark, data_dir)
-    return rollups.channel_counts(data.messages(), data.dictionary())
+    return rollups.channel_counts(data.spoken(), data.dictionary())
 
 
 def emote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses per emote, channel, tier and 12-second window."""
     data = ChatData(spark, data_dir)
-    return rollups.emote_counts(data.messages(), data.dictionary())
+    return rollups.emote_counts(data.spoken(), data.dictionary())
 
 
 def topic_counts(spark: SparkSession, data_dir: str, topic: str = m.DEFAULT_TOPIC) -> DataFrame:
     """Uses per topic token and 12-second window across channels."""
-    return rollups.topic_counts(ChatData(spark, data_dir).messages(), topic)
+    return rollups.topic_counts(ChatData(spark, data_dir).spoken(), topic)
 
 
 def sliding_counts(spark: SparkSession, data_dir: str, length_seconds: int = 12,
                    slide_seconds: int = 12) -> DataFrame:
     """Per-channel uses over windows that may overlap."""
     data = ChatData(spark, data_dir)
-    return rollups.sliding_counts(data.messages(), data.dictionary(), length_seconds, slide_seconds)
+    return rollups.sliding_counts(data.spoken(), data.dictionary(), length_seconds, slide_seconds)
 
 
 def minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +98,14 @@ def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_emote_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog emotes used in live chat but left out of the usage-cut dictionary."""
     data = ChatData(spark, data_dir)
-    return audits.unmatched_candidates(m.tokens(data.messages()), data.catalog_entries(),
+    return audits.unmatched_candidates(m.tokens(data.spoken()), data.catalog_entries(),
                                        data.dictionary())
 
 
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: tokens, dictionary hits and case-only misses."""
     data = ChatData(spark, data_dir)
-    return audits.dictionary_coverage(m.tokens(data.messages()), data.dictionary())
+    return audits.dictionary_coverage(m.tokens(data.spoken()), data.dictionary())
 
 
 def channel_emote_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def channel_emote_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     typically running an emote-spam wave; a broad spread marks organic chat.
     """
     data = ChatData(spark, data_dir)
-    occ = m.occurrences(m.tokens(data.messages()), data.dictionary())
+    occ = m.occurrences(m.tokens(data.spoken()), data.dictionary())
     return (occ.groupBy("channel", F.date_trunc("hour", "ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("uses"),
                  F.count_distinct("emote_name", "is_free").alias("distinct_emotes"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.columns import parse_seconds
 
 POSITION = ["topic_partition", "topic_offset"]
+MESSAGE_COLUMNS = ("received_at", "channel", "username", "message", "ts")
 
 # Reject reasons, in the order they are tested.
 NOT_JSON = "not_json"
@@ -70,7 +71,7 @@ def _evaluate_once(df: DataFrame) -> DataFrame:
 def decoded_messages(records: DataFrame) -> DataFrame:
     """Valid records as chat messages (one row per input row; see unique_positions)."""
     return (classify_records(records).where(F.col("reason").isNull())
-            .select(*POSITION, "received_at", "channel", "username", "message", "ts"))
+            .select(*POSITION, *MESSAGE_COLUMNS))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -79,22 +80,23 @@ def rejected_records(records: DataFrame) -> DataFrame:
             .select(*POSITION, "received_at", "value", "reason"))
 
 
-def unique_positions(records: DataFrame) -> DataFrame:
-    """Keep one landed record per position.
+def unique_positions(rows: DataFrame) -> DataFrame:
+    """Keep one row per record position.
 
-    Rows equal in (topic_partition, topic_offset) are whole-row copies, so
-    dropping exact duplicates leaves each position once. Records are hash-
-    partitioned by position first: this is the one shuffle of the chat read,
-    the aggregation that drops copies needs no other exchange, decoding then
-    runs in parallel over the shuffle partitions, and later per-message
-    aggregations (grouped by position) reuse the partitioning.
+    Rows equal in (topic_partition, topic_offset) are whole-row copies, so dropping exact
+    duplicates leaves each position once. Rows are hash-partitioned by position first: the
+    aggregation that drops copies and later ones per message need no other exchange.
     """
-    return records.repartition(*POSITION).dropDuplicates()
+    return rows.repartition(*POSITION).dropDuplicates()
 
 
-def chat_messages(records: DataFrame) -> DataFrame:
-    """Valid messages, each record position once: the input of every rollup."""
-    return decoded_messages(unique_positions(records))
+def chat_messages(records: DataFrame, columns: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
+    """Valid messages, each record position once: the input of every rollup.
+
+    Records are decoded where they are read, so only valid messages and, of them, only
+    ``columns`` (with the position) are shuffled. A later filter on these also runs before it.
+    """
+    return unique_positions(decoded_messages(records).select(*POSITION, *columns))
 
 
 def chat_rejects(records: DataFrame) -> DataFrame:

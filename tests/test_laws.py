@@ -56,6 +56,5 @@ def test_listings_on_odd_pages(spark, odd):
     listed = (spark.read.parquet(f"{odd}/video_pages.parquet")
               .agg(F.expr("sum(json_array_length(get_json_object(body, '$.vods')))")).first()[0])
     assert listings.normalize_videos(spark, odd).count() == listed
-    s = listings.stream_summary(spark, odd)
-    assert s.where("channels < 0").count() == 0
-    assert listings.active_channels(spark, odd).count() <= 500
+    snapshots = listings.normalize_streams(spark, odd).select("snapshot_at").distinct().count()
+    assert listings.stream_summary(spark, odd).count() == snapshots > 0

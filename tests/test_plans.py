@@ -1,8 +1,9 @@
 """Physical plans: broadcast dictionary, no Python evaluation, pruned scans and dates."""
 
 import datetime as dt
+import re
 
-from chatlens.plans import dictionary, reports, rollups
+from chatlens.plans import chat, dictionary, reports, rollups
 from chatlens.plans.context import ChatData
 
 
@@ -16,6 +17,25 @@ def test_channel_counts_broadcasts_dictionary_without_python(spark, sf0001):
     assert "EvalPython" not in p and "PythonUDF" not in p
 
 
+def test_messages_are_shuffled_once_by_position(spark, sf0001):
+    for query in (rollups.message_tier_counts, rollups.message_histogram):
+        assert len(re.findall(r"Exchange hashpartitioning", plan(query(spark, sf0001)))) == 1
+    trend = plan(rollups.hourly_channel_counts(spark, sf0001))
+    assert len(re.findall(r"Exchange hashpartitioning\(topic_partition", trend)) == 1
+
+
+def test_messages_off_topic_are_not_shuffled(spark, sf0001):
+    for query in (chat.topic_tokens, rollups.topic_counts):
+        p = plan(query(spark, sf0001))
+        below = p[p.index("Exchange hashpartitioning(topic_partition"):]
+        assert re.search(r"Filter .*Contains\(message#\d+, Footy\)", below)
+
+
+def test_content_is_sorted_by_its_hash_first(spark, sf0001):
+    sorts = re.findall(r"Sort \[(\w+)#", plan(chat.dedupe_records(spark, sf0001)))
+    assert sorts and set(sorts) == {"_hash"}
+
+
 def test_archive_scan_reads_only_needed_columns(spark, sf0001):
     p = plan(dictionary.historical_usage(spark, sf0001))
     assert "ReadSchema: struct<video_id:string,message:string>" in p
