@@ -32,7 +32,7 @@ def approx_emote_leaderboard(spark: SparkSession, data_dir: str, phi: float = 0.
 
 def approx_channel_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct chatters per channel and UTC hour."""
-    return sketches.approx_chatters(ChatData(spark, data_dir).messages())
+    return sketches.approx_chatters(ChatData(spark, data_dir).messages("channel", "username", "ts"))
 
 
 def approx_window_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def chatter_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels that share chatters, to plan joint promotions."""
-    return a.audience_overlap(ChatData(spark, data_dir).messages())
+    return a.audience_overlap(ChatData(spark, data_dir).messages("channel", "username"))
 
 
 def paid_emote_reach(spark: SparkSession, data_dir: str) -> DataFrame:

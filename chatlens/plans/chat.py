@@ -44,7 +44,7 @@ def topic_tokens(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: how late messages arrive relative to their event time."""
-    return audits.arrival_lag(ChatData(spark, data_dir).messages())
+    return audits.arrival_lag(ChatData(spark, data_dir).messages("received_at", "channel", "ts"))
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

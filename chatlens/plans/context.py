@@ -54,13 +54,13 @@ class ChatData:
         return read_table(self.spark, self.data_dir, name)
 
     # -- chat ----------------------------------------------------------------
-    def messages(self) -> DataFrame:
-        """Valid chat messages, one per record position."""
-        return chat_src.chat_messages(self.table("chat_records"))
+    def messages(self, *columns: str) -> DataFrame:
+        """Valid chat messages, one per record position, with these columns (all by default)."""
+        return chat_src.chat_messages(self.table("chat_records"), columns or chat_src.MESSAGE_COLUMNS)
 
     def spoken(self) -> DataFrame:
         """Channel, time and text of the messages: all that matching and window rollups need."""
-        return chat_src.chat_messages(self.table("chat_records"), ("channel", "message", "ts"))
+        return self.messages("channel", "message", "ts")
 
     def rejects(self) -> DataFrame:
         return chat_src.chat_rejects(self.table("chat_records"))

@@ -4,7 +4,10 @@ import datetime as dt
 import json
 
 from chatlens.operators import listings as ops
-from chatlens.operators import rollups
+from chatlens.operators import rollups, sketches
+from chatlens.operators.audits import catalog_collisions
+from chatlens.operators.dictionary import dictionary_exports
+from chatlens.operators.forecast import forecast_channels
 from chatlens.operators.matching import message_histogram, topic_tokens
 from chatlens.operators.reports import channel_tier_filter
 from chatlens.sources.listings import normalize_streams, normalize_videos
@@ -90,3 +93,46 @@ def test_top_videos_take_each_video_from_its_latest_page(spark):
                       (2, 0, "v2", 12, at(-3600)), (2, 1, "v3", 10, at(-3600))])
     top = ops.top_videos(videos, offset=0, limit=10).select("rank", "video_id", "views")
     assert_same_rows(top.collect(), [(1, "v2", 12), (2, "v1", 10), (3, "v3", 10)])
+
+
+def test_dictionary_exports_hold_each_tier(spark):
+    rows = [("Wave", "1", True, 200), (":)", "2", True, 150)]
+    got = dictionary_exports(spark.createDataFrame(
+        rows, "code STRING, emote_id STRING, is_free BOOLEAN, usage_count BIGINT"))
+    assert {r["name"]: json.loads(r["body"]) for r in got.collect()} == {
+        "free_counts": {"Wave": 200, ":)": 150}, "free_ids": {"Wave": "1", ":)": "2"},
+        "paid_counts": {}, "paid_ids": {}}
+
+
+def test_catalog_collisions_of_each_kind(spark):
+    def entries(*rows):
+        return spark.createDataFrame(rows, "emote_id STRING, code STRING")
+    free = entries(("1", "Wave"), ("1", "Hi"), ("2", "Both"))
+    paid = entries(("7", "Love"), ("8", "Love"), ("9", "Both"), ("10", "wave"))
+    assert_same_rows(catalog_collisions(free, paid, free, paid).collect(), [
+        ("id_codes", True, "1", 2), ("code_ids", False, "Love", 2), ("both_tiers", None, "Both", 2),
+        ("case_only", None, "wave", 2)])
+
+
+def test_heavy_hitters_reach_their_share_of_the_tier(spark):
+    counts = spark.createDataFrame([("a", True, 90), ("b", True, 10), ("c", True, 9), ("d", False, 1)],
+                                   "emote_name STRING, is_free BOOLEAN, count BIGINT")
+    keys = ["emote_name", "is_free"]
+    assert_same_rows(sketches.heavy_hitters(counts, keys, "count", 0.09, "is_free").collect(),
+                     [("a", True, 90), ("b", True, 10), ("d", False, 1)])
+    assert_same_rows(sketches.heavy_hitters(counts, keys, "count", 0.5).collect(), [("a", True, 90)])
+
+
+def test_quantiles_and_chatters_of_small_channels_are_exact(spark):
+    totals = spark.createDataFrame([("#a", n) for n in range(1, 101)], "channel STRING, total_emotes BIGINT")
+    assert_same_rows(sketches.window_quantiles(totals).collect(), [("#a", 100, 50, 90, 99)])
+    chat = spark.createDataFrame([("#a", "u", at(0)), ("#a", "v", at(5)), ("#a", "u", at(9)), ("#a", None, at(9)),
+                                  ("#a", "u", at(3600))], "channel STRING, username STRING, ts TIMESTAMP")
+    assert_same_rows(sketches.approx_chatters(chat).collect(), [("#a", at(0), 2), ("#a", at(3600), 1)])
+
+
+def test_forecast_continues_a_steady_series(spark):
+    counts = spark.createDataFrame([(c, at(12 * i), 4, 0) for c in ("#a", "#b") for i in range(1, 11)],
+                                   "channel STRING, window_end TIMESTAMP, global_emotes BIGINT, subscriber_emotes BIGINT")
+    got = forecast_channels(counts, counts.where("channel = '#a'").distinct(), at(120), history_minutes=2, steps=2)
+    assert_same_rows(got.collect(), [("#a", at(132), 1, 4.0, 0.0), ("#a", at(144), 2, 4.0, 0.0)])
