@@ -8,6 +8,7 @@ space of the bins finds the first bin that fits in logarithmic time.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import zlib
@@ -25,6 +26,8 @@ SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 4096
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same tokenizer's description, which lists the tokens that are found in a text as a whole.
+DESCRIPTION = "byte_bpe_50k.json"
 # How the byte-level tokenizer cuts a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Sequence numbers of a group start at a multiple of this.
@@ -56,17 +59,19 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def _tokenize(path: str, capacity: int):
+def _tokenize(folder: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        with open(path, "rb") as lines:
+        with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, DESCRIPTION), encoding="utf-8") as description:
+            added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+        coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*coder.encode_ordinary(text or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*coder.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
@@ -93,16 +98,17 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, capac
                    group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
-    ``tokenizer_dir`` (default: the environment variable TOKENIZER_DIR) holds the vocabulary. A
-    document is its token ids and a closing 0; a null or empty text is only that. ``start`` counts
+    ``tokenizer_dir`` (default: the environment variable TOKENIZER_DIR) holds the vocabulary
+    and the tokenizer's description. A document is its token ids, with added tokens such as
+    ``<|endoftext|>`` found in the text, and a closing 0; a null or empty text is only that. ``start`` counts
     the document's tokens before the piece, ``ids_crc32`` is the CRC-32 of its ids as little-endian
     32-bit numbers, ``offset`` its place in the sequence. Repeated rows are packed as often as
     they come. No group holds much more than ``group_documents`` documents, whatever their number.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     groups = max(1, math.ceil(documents.count() / group_documents))
     pieces = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-              .mapInArrow(_tokenize(path, capacity), _PIECES))
+              .mapInArrow(_tokenize(folder, capacity), _PIECES))
     # By the last piece as well, so that rows without an id spread too.
     spread = F.xxhash64("doc_id", "doc_tokens", F.when(F.col("doc_id").isNull(), F.col("ids_crc32")))
     return (pieces.withColumn("group", F.pmod(spread, F.lit(groups)))

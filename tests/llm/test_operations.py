@@ -81,7 +81,6 @@ def test_packing_returns_every_token_once(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     import os
     coder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     pieces = packing.pack_documents(docs).toPandas()
     for doc_id, text in texts_of(docs):
         if doc_id is None or doc_id == 1:
@@ -98,6 +97,19 @@ def test_packing_returns_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_added_tokens_inside_a_text_are_one_id(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    import os
+    coder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one<|endoftext|>two", "one  <|endoftext|> \n two<|endoftext|><|endoftext|>", "<|endoftext|", "<|endoftext|>"]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
+    got = {r["doc_id"]: (r["doc_tokens"], r["ids_crc32"]) for r in pieces.collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*coder.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert got[i] == (len(ids), zlib.crc32(ids.tobytes()))
+    assert got[0][0] == 4
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     lengths = np.random.default_rng(1).integers(1, 100, 300)
     room, expected = [], {}
