@@ -246,7 +246,10 @@ def identify_languages(documents: DataFrame, languages: list[str], network: dict
 
 def in_a_language(documents: DataFrame, languages: list[str], network: dict,
                   window: int = WINDOW_BYTES) -> DataFrame:
-    """The documents, with all their columns, for which ``identify_languages`` finds a language."""
+    """The documents, with all their columns, for which ``identify_languages`` finds a language.
+
+    If no language was learned, these are all documents whose text has a letter.
+    """
     if not languages:
-        return documents.limit(0)
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return documents.mapInArrow(_keep(network, languages, window), documents.schema)

@@ -197,6 +197,13 @@ def test_languages_are_told_apart(spark, empty):
     assert langid.identify_languages(frame, *langid.learn_languages(empty)).where("lang_pred = 'und'").count() == 202
 
 
+def test_documents_without_any_language_label_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = langid.in_a_language(unlabelled, *langid.learn_languages(unlabelled))
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.where(F.col("text").rlike("[a-z]")).count() > 12
+
+
 def test_classifiers_learn_held_out_labels(spark, docs, empty):
     rng = np.random.default_rng(5)
     rows = [(i, made_up(i, 40) + (" fool you" if i % 4 == 0 else rng.choice([" fool", " you"]) if i % 4 == 1 else ""))
