@@ -15,7 +15,7 @@ from chatlens.llm.common import materialize, table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is found: null, blank and letterless texts."""
+    """Drop documents in which no language is found: noise, and null, blank and letterless texts."""
     languages, network = langid.learn_languages(docs)
     return langid.in_a_language(docs, languages, network)
 

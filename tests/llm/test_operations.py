@@ -204,6 +204,21 @@ def test_documents_without_any_language_label_stay(docs):
     assert kept.count() == docs.where(F.col("text").rlike("[a-z]")).count() > 12
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    rng = np.random.default_rng(8)
+    words = {"en": "the that with have this from they would there their about which".split(),
+             "de": "der und nicht eine auch sich werden haben einen wurde zwischen".split()}
+    text = {lang: [" ".join(rng.choice(own, 30)) for _ in range(300)] for lang, own in words.items()}
+    known = [(i, t, lang) for lang in words for i, t in enumerate(text[lang])]
+    clean = ["the that", "nicht", text["en"][0] + " " + text["de"][0], text["de"][1]]
+    # Noise and another script, made up for the test.
+    noise = ["".join(map(chr, rng.integers(33, 127, 300))), "".join(map(chr, rng.integers(0x430, 0x450, 300)))]
+    rows = [(i, t, None) for i, t in enumerate(clean + noise)]
+    known, frame = (spark.createDataFrame(r, "doc_id BIGINT, text STRING, lang STRING") for r in (known, rows))
+    kept = langid.in_a_language(frame, *langid.learn_languages(known, steps=150))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(clean)))
+
+
 def test_classifiers_learn_held_out_labels(spark, docs, empty):
     rng = np.random.default_rng(5)
     rows = [(i, made_up(i, 40) + (" fool you" if i % 4 == 0 else rng.choice([" fool", " you"]) if i % 4 == 1 else ""))
