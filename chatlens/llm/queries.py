@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import fingerprints, langid, linededup, mixing, neardup, packing, quality, topk, toxicity
+from chatlens.llm import fingerprints, langid, linededup, mixing, neardup, packing, quality, simhash, topk, toxicity
 from chatlens.llm.common import in_fold, table
 
 
@@ -20,6 +20,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return neardup.near_duplicates(table(spark, data_dir, "documents"), words=2)
 
 
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    return simhash.simhash_groups(table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them, by id, is held out of learning."""
     documents = table(spark, data_dir, "documents")
