@@ -27,9 +27,13 @@ def channel_name(c) -> Column:
     return F.when(c.startswith("#"), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
-def display_name_to_channel(name: str) -> Column:
-    """Display name -> stored channel value, as a literal (never spliced into SQL)."""
-    return F.lit("#" + name)
+def json_object(c, schema: str) -> Column:
+    """A text that is one JSON object, and nothing else, parsed as ``schema``; else null.
+
+    Within brackets, text after the object is invalid or makes a second element.
+    """
+    items = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(items) == 1, items[0])
 
 
 def ascii_lower(c) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import ascii_lower, channel_name
+from chatlens.session import as_utc
 
 SNAPSHOT_SPAN_MINUTES = 30
 PERIOD_DAYS = {"day": 1, "week": 7, "month": 30}
@@ -28,7 +29,7 @@ def active_channels(streams: DataFrame, snapshot_at: dt.datetime, stream_type: s
                     game: str | None = None, language: str | None = None,
                     offset: int = 0, limit: int = 500) -> DataFrame:
     """Most-viewed channels of one snapshot, names normalised, ranked."""
-    s = streams.where(F.col("snapshot_at") == F.lit(snapshot_at))
+    s = streams.where(F.col("snapshot_at") == F.lit(as_utc(snapshot_at)))
     for col, value in (("stream_type", stream_type), ("game", game), ("language", language)):
         if value is not None:
             s = s.where(F.col(col) == F.lit(value))
@@ -66,6 +67,7 @@ def top_videos(videos: DataFrame, as_of: dt.datetime | None = None, game: str |
     if broadcast_types:
         v = v.where(F.col("broadcast_type").isin(list(broadcast_types)))
     if period != "all":
+        as_of = as_utc(as_of)
         start = as_of - dt.timedelta(days=PERIOD_DAYS[period])
         v = v.where((F.col("published_at") >= F.lit(start)) & (F.col("published_at") <= F.lit(as_of)))
     v = v.where(F.col("views").isNotNull())
@@ -123,7 +125,7 @@ def viewer_emote_rate(counts: DataFrame, streams: DataFrame,
     sb = snaps.select("snapshot_at", "name",
                       F.floor(F.unix_micros("snapshot_at") / F.lit(width_us)).alias("bucket"))
     b = F.floor(F.unix_micros("window_end") / F.lit(width_us))
-    wb = (counts.select(channel_name("channel").alias("name"), "window_end", "total_emotes",
+    wb = (counts.where(F.col("channel").startswith("#")).select(channel_name("channel").alias("name"), "window_end", "total_emotes",
                         F.explode(F.array(b - 1, b)).alias("bucket")))
     emotes = (sb.join(wb, ["name", "bucket"])
               .where((F.col("snapshot_at") < F.col("window_end"))

@@ -2,11 +2,12 @@
 
 ``ChatData`` reads the landed tables of one folder and derives the inputs that
 many queries share: decoded chat messages, the match dictionary and the three
-rollup tables. The dictionary and the rollups are written once per session to
-the shared work folder (``spark.checkpoint.dir``) and read back, and again once
-landed files changed, which cuts
-their lineage and lets every later query broadcast a dictionary of known size
-and prune rollup dates, instead of rescanning the archive and the chat.
+rollup tables. In production these are kept by their own jobs: the setting
+``chatlens.dictionary`` names a stored dictionary, and reports take the folder of
+stored rollups as ``tables``. Without them, the dictionary and the rollups are
+written once per session to the shared work folder (``spark.checkpoint.dir``), and
+again once a table that they are made from has changed; new chat doesn't rebuild
+the dictionary.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ from chatlens.sources.listings import listed_video_ids
 from chatlens.sources.sinks import ROLLUP_COLUMNS, latest_window, read_by_date, read_stored, write_by_date
 from chatlens.sources.tables import read_table, table_path
 
-SOURCES = ("chat_records", "archive_chat", "video_pages", "catalog_files", "channel_emote_sets")
+# What is written once per session, and the landed tables it is made from.
+CATALOG = ("catalog_files", "channel_emote_sets")
+DICTIONARY = (*CATALOG, "archive_chat", "video_pages")
+DICTIONARY_SETTING = "chatlens.dictionary"
 
-# Written intermediate tables, per session, landed files and name.
+# Folders of written tables, per session, name and state of the landed tables.
 _WRITTEN: dict[tuple, str] = {}
 
 
@@ -38,17 +42,17 @@ class ChatData:
         self.spark = use_utc(spark)
         self.data_dir = data_dir.rstrip("/")
         self.tables = tables
-        self._files: tuple | None = None
+        self._states: dict[str, tuple] = {}
 
     # -- landed tables -------------------------------------------------------
-    def landed_files(self) -> tuple:
-        """Path, size and time of every landed file: what a written table was made from."""
-        if self._files is None:
-            paths = [table_path(self.data_dir, name) for name in SOURCES]
-            listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-                      .select("path", "length", F.unix_micros("modificationTime")))
-            self._files = tuple(sorted(map(tuple, listed.collect())))
-        return self._files
+    def state(self, name: str) -> tuple:
+        """Number, size and a hash of a landed table's files; changes when files come, go or change."""
+        if name not in self._states:
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .load(table_path(self.data_dir, name)))
+            self._states[name] = tuple(files.agg(
+                F.count("path"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+        return self._states[name]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -91,7 +95,7 @@ class ChatData:
         """
         def write(df, path):
             df.write.mode("overwrite").parquet(path)
-        path = self._written("catalog_entries",
+        path = self._written("catalog_entries", CATALOG,
                              lambda: dic.catalog_entries(self.global_catalog(), self.valid_codes()),
                              write)
         return self.spark.read.parquet(path)
@@ -126,18 +130,22 @@ class ChatData:
         usage = self.dictionary_usage(min_count)
         return dic.emote_dictionary(dic.reduced_dictionary(self.invert_dictionary(), usage), usage)
 
-    def _written(self, name: str, build, write) -> str:
-        key = (id(self.spark), self.landed_files(), name)
+    def _written(self, name: str, sources: tuple[str, ...], build, write) -> str:
+        key = (id(self.spark), self.data_dir, name, *map(self.state, sources))
         if key not in _WRITTEN:
-            path = f"{run_folder(self.spark, name)}"
+            path = run_folder(self.spark, name.split()[0])
             write(build(), path)
             _WRITTEN[key] = path
         return _WRITTEN[key]
 
     def dictionary_path(self) -> str:
+        stored = self.spark.conf.get(DICTIONARY_SETTING, None)
+        if stored:
+            return stored
+
         def write(df, path):
             df.write.mode("overwrite").parquet(path)
-        return self._written("dictionary", self.build_dictionary, write)
+        return self._written("dictionary", DICTIONARY, self.build_dictionary, write)
 
     def dictionary(self) -> DataFrame:
         """The match dictionary (code, emote_id, is_free, usage_count), written once."""
@@ -160,7 +168,10 @@ class ChatData:
     def rollup_path(self, name: str) -> str:
         if self.tables:
             return f"{self.tables.rstrip('/')}/{name}"
-        return self._written(name, lambda: self.build_rollup(name), write_by_date)
+        if name == "topic_counts":
+            return self._written(name, ("chat_records",), lambda: self.build_rollup(name), write_by_date)
+        return self._written(f"{name} {self.dictionary_path()}", ("chat_records",), lambda: self.build_rollup(name),
+                             write_by_date)
 
     def rollup(self, name: str, start: dt.datetime | None = None,
                end: dt.datetime | None = None) -> DataFrame:

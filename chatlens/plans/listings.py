@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import listings as li
 from chatlens.plans.context import ChatData
-from chatlens.session import run_folder
+from chatlens.session import latest_time, run_folder
 from chatlens.sources import listings as pages
 from chatlens.sources.archive import load_archive, read_manifest, write_manifest
 
@@ -43,7 +43,7 @@ def active_channels(spark: SparkSession, data_dir: str, snapshot_at: dt.datetime
     data = ChatData(spark, data_dir)
     streams = _streams(data)
     if snapshot_at is None:
-        snapshot_at = streams.agg(F.max("snapshot_at")).first()[0]
+        snapshot_at = latest_time(streams, "snapshot_at")
     if snapshot_at is None:
         return spark.createDataFrame([], "rank INT, channel STRING, viewers BIGINT")
     return li.active_channels(streams, snapshot_at, stream_type, game, language, offset, limit)
@@ -61,7 +61,7 @@ def top_videos(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = N
     data = ChatData(spark, data_dir)
     videos = pages.normalize_videos(data.table("video_pages"))
     if period != "all" and as_of is None:
-        as_of = data.table("video_pages").agg(F.max("fetched_at")).first()[0]
+        as_of = latest_time(data.table("video_pages"), "fetched_at")
     return li.top_videos(videos, as_of, game, broadcast_types, period, offset, limit)
 
 

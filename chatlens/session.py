@@ -7,7 +7,8 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Chat times are UTC wall-clock strings; all parsing and windowing assumes a
 # UTC session so that window boundaries align to the Unix epoch in UTC.
@@ -28,6 +29,12 @@ def as_utc(t: dt.datetime) -> dt.datetime:
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
 
 
+def latest_time(df: DataFrame, time: Column | str) -> dt.datetime | None:
+    """The latest value of a time column, with its zone; None without rows."""
+    micros = df.agg(F.unix_micros(F.max(time))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written intermediate tables.
 

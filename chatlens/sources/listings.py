@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import iso_timestamp
+from chatlens.functions.columns import iso_timestamp, json_object
 
 VIDEO_PAGE_SCHEMA = (
     "_total STRING, vods ARRAY<STRUCT<_id: STRING, title: STRING, game: STRING, "
@@ -25,13 +25,13 @@ STREAM_PAGE_SCHEMA = (
 
 
 def _parsed(pages: DataFrame, schema: str, array_field: str) -> DataFrame:
-    return pages.withColumn("_p", F.from_json("body", schema)).withColumn(
+    return pages.withColumn("_p", json_object("body", f"struct<{schema}>")).withColumn(
         "_items", F.col(f"_p.{array_field}"))
 
 
 def _rejects(parsed: DataFrame, array_field: str) -> DataFrame:
     return (parsed.where(F.col("_items").isNull())
-            .select("page_id", F.when(F.expr("try_parse_json(body)").isNull(), F.lit("not_json"))
+            .select("page_id", F.when(F.col("_p").isNull(), F.lit("not_json"))
                     .otherwise(F.lit(f"no_{array_field}")).alias("reason"), "body"))
 
 

@@ -1,9 +1,10 @@
 """Long-running chat jobs on Structured Streaming.
 
 Each job declares its input schema and keeps its progress in a checkpoint folder. The source of
-truth is a table of decoded messages in buckets of event time. A micro-batch first stores the
+truth is a table of decoded messages in buckets of event time. A micro-batch first adds the
 messages whose position is new, then recomputes what depends on them for the buckets it touched,
-with the batch operators, and replaces those buckets. Running a batch twice changes nothing.
+with the batch operators, and replaces those buckets. Running a batch twice changes nothing, and a
+job that starts with a new checkpoint on stored tables goes on with them.
 
 No watermark is used: event times come from the senders' clocks, and one clock that is years ahead
 would drop everybody else's messages. A record counts in its window however late it arrives.
@@ -12,6 +13,7 @@ would drop everybody else's messages. A record counts in its window however late
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,12 @@ from chatlens.operators.matching import occurrences, tokens
 from chatlens.functions.columns import IMAGE_URL, image_url, tumbling_end
 from chatlens.operators import reports
 from chatlens.operators.reports import DEFAULT_LOOKBACK_MINUTES, channel_timeline
+from chatlens.session import latest_time
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION, classify_records
 from chatlens.sources.sinks import (
-    ROLLUP_COLUMNS, ROLLUP_KEYS, land_new, latest_window, read_by_date, with_bucket, write_buckets, write_by_date,
+    BUCKET, BUCKET_MINUTES, DATE_COL, ROLLUP_COLUMNS, ROLLUP_KEYS, buckets_between, land_new, latest_window, read_buckets,
+    read_stored, restore_merged, stored_schema, with_bucket, write_buckets, write_by_date,
 )
 from chatlens.sources.tables import read_table_stream
 
@@ -34,11 +38,11 @@ LIVE_TRIGGER = {"processingTime": "6 seconds"}
 DRAIN_TRIGGER = {"availableNow": True}
 MESSAGE_COLUMNS = [*POSITION, "received_at", "channel", "username", "message", "ts"]
 
-COUNTS_SCHEMA = ("window_end TIMESTAMP, channel STRING, global_emotes BIGINT, subscriber_emotes BIGINT, "
-                 "total_emotes BIGINT, date DATE")
 
 # What a job derives from messages: the result has a column window_end.
 Derive = Callable[[DataFrame], DataFrame]
+# Called after a micro-batch with the messages of the buckets it touched.
+After = Callable[[DataFrame], None]
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, *, path: str | None = None,
@@ -51,31 +55,57 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, *, path: str | None =
 
 def start_messages(records: DataFrame, messages: str, checkpoint: str, trigger: dict = LIVE_TRIGGER,
                    quarantine: str | None = None, derived: dict[str, Derive] | None = None,
-                   updates: str | None = None, after: Callable[[int], None] | None = None) -> StreamingQuery:
+                   updates: str | None = None, after: After | None = None) -> StreamingQuery:
     """Store a stream of chat records as messages, each position once, and tables derived from them.
 
     ``derived`` maps a table's path to how it is computed from messages. With ``updates``, each
-    batch's recomputed rows are also kept there under ``<table name>/batch_id=N``.
+    batch's recomputed rows are also kept there under ``<table name>/updated_at=<microseconds>``.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
         if quarantine:
             land_new(classified.where(F.col("reason").isNotNull()).select(*POSITION, "received_at", "value", "reason"),
-                     F.col("received_at"), POSITION, quarantine, batch_id)
+                     F.col("received_at"), POSITION, quarantine)
         touched = land_new(classified.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS),
-                           tumbling_end("ts"), POSITION, messages, batch_id)
+                           tumbling_end("ts"), POSITION, messages)
         classified.unpersist()
         for path, derive in (derived or {}).items():
             rows = derive(touched.select(*MESSAGE_COLUMNS))
             write_buckets(with_bucket(rows, F.col("window_end")), path)
             if updates:
-                rows.write.mode("overwrite").parquet(f"{updates}/{path.rsplit('/', 1)[-1]}/batch_id={batch_id}")
+                label = f"updated_at={time.time_ns() // 1000}"
+                rows.write.mode("overwrite").parquet(f"{updates}/{path.rsplit('/', 1)[-1]}/{label}")
         if after is not None:
-            after(batch_id)
+            after(touched)
 
+    for table in filter(None, (messages, quarantine)):
+        restore_merged(records.sparkSession, table, POSITION)
     return _start(records, checkpoint, trigger, batch=store)
 
 
+def _following(spark: SparkSession, counts: str, refresh: Callable[[dt.datetime], None]) -> After:
+    """Call ``refresh`` with the latest window of a stored rollup after each micro-batch.
+
+    The whole rollup is asked for its latest window only once, when the job starts on it.
+    """
+    latest: list[dt.datetime] = []
+
+    def after(touched: DataFrame) -> None:
+        if not latest:
+            stored = latest_window(read_stored(spark, counts, ROLLUP_COLUMNS["channel_counts"]))
+            latest.extend(filter(None, [stored]))
+        latest[:] = [max(filter(None, [*latest, latest_time(touched, tumbling_end("ts"))]))] if latest else []
+        if latest:
+            refresh(latest[0])
+    return after
+
+
+def read_live(spark: SparkSession, tables: str, name: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The windows of a live rollup with start < window_end <= end; only their buckets are listed."""
+    rows = read_buckets(spark, f"{tables}/{name}", stored_schema(ROLLUP_COLUMNS[name], "bucket"), buckets_between(start, end))
+    return rows.where((F.col("window_end") > F.lit(start)) & (F.col("window_end") <= F.lit(end))).select(*ROLLUP_COLUMNS[name])
+
+
 def start_chat_source(spark: SparkSession, source: str, sink: str, quarantine: str,
                       checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Decode the topic continuously into ``sink``; invalid records into ``quarantine``."""
@@ -94,7 +124,7 @@ def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: Data
                   checkpoint: str, trigger: dict = LIVE_TRIGGER, quarantine: str | None = None,
                   names=("channel_counts", "emote_counts", "topic_counts"),
                   max_files_per_trigger: int | None = None, keep_updates: bool = False,
-                  after: Callable[[int], None] | None = None) -> StreamingQuery:
+                  after: After | None = None) -> StreamingQuery:
     """The live job: keep the rollup tables under ``tables`` current, one row per key.
 
     The topic is read and decoded once for all of them. ``dictionary`` should be a written table,
@@ -111,8 +141,9 @@ def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: Data
 def start_landing(records: DataFrame, sink: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Land a stream of chat records as they are, each position once."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        land_new(batch, F.col("received_at"), POSITION, sink, batch_id)
+        land_new(batch, F.col("received_at"), POSITION, sink)
 
+    restore_merged(records.sparkSession, sink, POSITION)
     return _start(records, checkpoint, trigger, batch=store)
 
 
@@ -124,25 +155,29 @@ def start_dashboard(spark: SparkSession, source: str | DataFrame, dictionary: Da
 
     ``boards`` gets ``emotes`` (each channel's top emotes), ``channels`` and ``topics``.
     """
-    def refresh(batch_id: int) -> None:
-        as_of = latest_window(spark.read.schema(COUNTS_SCHEMA).parquet(f"{tables}/channel_counts"))
-        if as_of is None:
-            return
-        start = as_of - dt.timedelta(minutes=minutes)
+    topic_days = f"{tables}/topic_days"
 
-        def recent(name: str) -> DataFrame:
-            return read_by_date(spark, f"{tables}/{name}", ROLLUP_COLUMNS[name], start, as_of)
-
-        topics = reports.topic_totals(read_by_date(spark, f"{tables}/topic_counts", ROLLUP_COLUMNS["topic_counts"]))
+    def refresh(as_of: dt.datetime) -> None:
+        start = as_of - dt.timedelta(minutes=minutes)
+        topics = (spark.read.schema("emote_name STRING, total BIGINT").parquet(topic_days)
+                  .groupBy("emote_name").agg(F.sum("total").alias("count")))
         made = {
-            "channels": reports.top_channels(reports.channel_totals(recent("channel_counts"), as_of, minutes), k),
-            "emotes": reports.emote_boards(recent("emote_counts"), dictionary, as_of, minutes, k, url_template),
+            "channels": reports.top_channels(
+                reports.channel_totals(read_live(spark, tables, "channel_counts", start, as_of), as_of, minutes), k),
+            "emotes": reports.emote_boards(read_live(spark, tables, "emote_counts", start, as_of), dictionary, as_of,
+                                           minutes, k, url_template),
             "topics": reports.top_topic_emotes(topics, topic_ids, k).withColumn("image_url", image_url("emote_id", url_template)),
         }
         for name, board in made.items():
             board.write.mode("overwrite").parquet(f"{boards}/{name}")
 
-    return start_rollups(spark, source, dictionary, tables, checkpoint, trigger, after=refresh)
+    follow = _following(spark, f"{tables}/channel_counts", refresh)
+
+    def after(touched: DataFrame) -> None:
+        store_days(touched, f"{tables}/topic_counts", ROLLUP_COLUMNS["topic_counts"], ["emote_name"], "count", topic_days)
+        follow(touched)
+
+    return start_rollups(spark, source, dictionary, tables, checkpoint, trigger, after=after)
 
 
 def start_replay(spark: SparkSession, source: str, dictionary: DataFrame, start: dict[int, int],
@@ -161,21 +196,41 @@ def start_replay(spark: SparkSession, source: str, dictionary: DataFrame, start:
                           derived={f"{tables}/channel_counts": rollup("channel_counts", dictionary)})
 
 
+def store_days(touched: DataFrame, counts: str, columns: list[str], keys: list[str], value: str, days: str) -> None:
+    """Add up the stored table ``counts`` per day and keys, for the days of the messages ``touched``.
+
+    So a total over all time reads a few rows per day, not every window since the start.
+    """
+    spark = touched.sparkSession
+    dates = {date for date, _ in {tuple(r) for r in touched.select(*BUCKET).distinct().collect()}}
+    parts = {(date, part) for date in dates for part in range(24 * 60 // BUCKET_MINUTES)}
+    (read_buckets(spark, counts, stored_schema(columns, "bucket"), parts)
+     .groupBy(DATE_COL, *keys).agg(F.sum(value).alias("total"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COL).parquet(days))
+
+
+RUNNING_COLUMNS = ["window_end", "emote_name", "is_free", "total"]
+
+
 def start_running_totals(spark: SparkSession, source: str, dictionary: DataFrame, table: str,
                          checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Uses per emote, tier and bucket of time; ``read_running_totals`` adds them up."""
+    """Uses per emote, tier and day, kept current; ``read_running_totals`` adds up the days."""
     def totals(messages: DataFrame) -> DataFrame:
         end = F.to_timestamp(F.date_trunc("minute", tumbling_end("ts")))
         found = occurrences(tokens(messages), dictionary)
-        return found.groupBy("emote_name", "is_free", end.alias("window_end")).agg(F.count(F.lit(1)).alias("total"))
+        return (found.groupBy("emote_name", "is_free", end.alias("window_end")).agg(F.count(F.lit(1)).alias("total"))
+                .select(*RUNNING_COLUMNS))
+
+    def after(touched: DataFrame) -> None:
+        store_days(touched, f"{table}/by_minute", RUNNING_COLUMNS, ["emote_name", "is_free"], "total", f"{table}/by_day")
 
     return start_messages(read_table_stream(spark, source, "chat_records"), f"{table}/messages", checkpoint, trigger,
-                          derived={f"{table}/by_minute": totals})
+                          derived={f"{table}/by_minute": totals}, after=after)
 
 
 def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
     """Unbounded total per (emote_name, is_free) as stored so far."""
-    return (spark.read.schema("emote_name STRING, is_free BOOLEAN, total BIGINT").parquet(f"{table}/by_minute")
+    return (spark.read.schema("emote_name STRING, is_free BOOLEAN, total BIGINT").parquet(f"{table}/by_day")
             .groupBy("emote_name", "is_free").agg(F.sum("total").alias("total")))
 
 
@@ -183,15 +238,13 @@ def start_live_timeline(spark: SparkSession, source: str, dictionary: DataFrame,
                         tables: str, result: str, checkpoint: str,
                         minutes: int = DEFAULT_LOOKBACK_MINUTES, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Keep channel_counts current and recompute one channel's timeline into ``result``."""
-    def refresh(batch_id: int) -> None:
-        stored = spark.read.schema(COUNTS_SCHEMA).parquet(f"{tables}/channel_counts")
-        as_of = latest_window(stored)
-        if as_of is not None:
-            recent = stored.where(F.col("date") >= (as_of - dt.timedelta(minutes=minutes)).date())
-            channel_timeline(recent, channel, as_of, minutes).write.mode("overwrite").parquet(result)
+    def refresh(as_of: dt.datetime) -> None:
+        recent = read_live(spark, tables, "channel_counts", as_of - dt.timedelta(minutes=minutes), as_of)
+        channel_timeline(recent, channel, as_of, minutes).write.mode("overwrite").parquet(result)
 
     return start_messages(read_table_stream(spark, source, "chat_records"), f"{tables}/messages", checkpoint, trigger,
-                          derived={f"{tables}/channel_counts": rollup("channel_counts", dictionary)}, after=refresh)
+                          derived={f"{tables}/channel_counts": rollup("channel_counts", dictionary)},
+                          after=_following(spark, f"{tables}/channel_counts", refresh))
 
 
 def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -211,7 +264,7 @@ def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
 
 
 def compact_updates(spark: SparkSession, updates: str, table: str, name: str = "channel_counts") -> DataFrame:
-    """Compact per-micro-batch update folders (``batch_id=N``) into one row per key.
+    """Compact per-micro-batch update folders (``updated_at=N``) into one row per key.
 
     Update rows carry cumulative values, so for each key the row of the latest
     micro-batch wins; rows are never summed. The compacted rows replace their
@@ -222,7 +275,7 @@ def compact_updates(spark: SparkSession, updates: str, table: str, name: str = "
     values = [c for c in columns if c not in keys]
     latest = (spark.read.parquet(updates)
               .groupBy(*keys)
-              .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+              .agg(F.max_by(F.struct(*values), F.col("updated_at")).alias("_v"))
               .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
               .select(*columns))
     write_by_date(latest, table)

@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from chatlens.operators import dictionary as dic
-from chatlens.sources import irc
-from chatlens.sources.catalog import object_entries
+from chatlens.operators.listings import viewer_emote_rate
+from chatlens.sources import irc, listings
+from chatlens.sources.catalog import object_entries, unreadable_files
 from chatlens.sources.chat import chat_messages, chat_rejects, classify_records
 
 RECEIVED = dt.datetime(2026, 3, 14, 18, 0, 1)
@@ -115,3 +116,30 @@ def test_global_catalog_ids_text_and_numbers(spark):
     files = spark.createDataFrame([("catalog/global_emotes.json", body)], "path STRING, body STRING")
     got = sorted(tuple(r) for r in dic.global_catalog(files).collect())
     assert got == [("5", "A2"), ("7", "B")]
+
+
+def test_catalog_values_that_are_null_and_text_after_the_object(spark):
+    files = spark.createDataFrame([("a", '{"x": null, "y": 5, "x2": "null", "y": "6"}'), ("b", '{"x": "1"} junk'),
+                                   ("c", '{"x": "1"}, {"y": "2"}'), ("d", "[]"), ("e", None)], "path STRING, body STRING")
+    assert {tuple(r) for r in object_entries(files, "a").collect()} == {("x", "null"), ("y", "6"), ("x2", "null")}
+    assert object_entries(files, "b").count() == 0
+    assert {r["path"] for r in unreadable_files(files, list("abcde")).collect()} == set("bcde")
+
+
+def test_pages_with_text_after_the_object_are_rejected(spark):
+    page = '{"streams": [{"_id": 1, "viewers": 5, "channel": {"name": "a"}}], "vods": [{"_id": "v1"}]}'
+    rows = [(i, RECEIVED, RECEIVED, 0, page + end) for i, end in enumerate(["", " \n", " junk", ",{}"])]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, fetched_at TIMESTAMP, snapshot_at TIMESTAMP, "
+                                        "request_offset INT, body STRING")
+    for read, refused in ((listings.normalize_streams, listings.stream_page_rejects),
+                          (listings.normalize_videos, listings.video_page_rejects)):
+        assert sorted(r["page_id"] for r in read(pages).collect()) == [0, 1]
+        assert {(r["page_id"], r["reason"]) for r in refused(pages).collect()} == {(2, "not_json"), (3, "not_json")}
+
+
+def test_viewer_rate_counts_channels_stored_with_their_mark_only(spark):
+    at = dt.datetime(2026, 3, 14, 18)
+    streams = spark.createDataFrame([(at, "A", 500)], "snapshot_at TIMESTAMP, channel_name STRING, viewers BIGINT")
+    counts = spark.createDataFrame([("#a", at + dt.timedelta(seconds=12), 5), ("a", at + dt.timedelta(seconds=12), 7)],
+                                   "channel STRING, window_end TIMESTAMP, total_emotes BIGINT")
+    assert [(r["emotes"], r["rate"]) for r in viewer_emote_rate(counts, streams).collect()] == [(5, 10.0)]

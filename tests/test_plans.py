@@ -54,3 +54,23 @@ def test_reports_run_on_empty_range(spark, sf0001):
     assert reports.top_channels(spark, sf0001, as_of=far).count() == 0
     assert reports.channel_timeline(spark, sf0001, channel="nobody", as_of=far).count() == 0
     assert reports.timeline_bounds(spark, sf0001, channel="nobody", as_of=far).count() == 1
+
+
+def test_new_chat_does_not_rebuild_the_dictionary(spark, sf0001, tmp_path):
+    """A copy of the landed tables gets one more chat record."""
+    for name in ("chat_records", "archive_chat", "video_pages", "catalog_files", "channel_emote_sets"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = ChatData(spark, str(tmp_path))
+    paths = before.dictionary_path(), before.rollup_path("channel_counts")
+    again = ChatData(spark, str(tmp_path))
+    assert (again.dictionary_path(), again.rollup_path("channel_counts")) == paths
+    value = '{"channel": "#new", "username": "u", "message": "hi", "time": "2026-03-14 18:00:00"}'
+    spark.createDataFrame([(0, 10**9, dt.datetime(2026, 3, 14, 18), value)],
+                          "topic_partition INT, topic_offset BIGINT, received_at TIMESTAMP, value STRING") \
+        .write.mode("append").parquet(f"{tmp_path}/chat_records.parquet")
+    after = ChatData(spark, str(tmp_path))
+    assert after.dictionary_path() == paths[0]
+    assert after.rollup("channel_counts").where("channel = '#new'").count() == 1
+    spark.conf.set("chatlens.dictionary", "/tables/dictionary")
+    assert after.dictionary_path() == "/tables/dictionary"
+    spark.conf.unset("chatlens.dictionary")

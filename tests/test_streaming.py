@@ -11,6 +11,7 @@ from chatlens.operators import rollups
 from chatlens.plans.context import ChatData
 from chatlens.sources.chat import chat_messages
 from chatlens.session import exists
+from chatlens.sources import sinks
 from chatlens.sources.sinks import ROLLUP_COLUMNS, land_new
 from chatlens.streaming import jobs
 from tests.helpers import assert_same_rows
@@ -109,12 +110,58 @@ def test_running_a_batch_again_changes_nothing(spark):
     run = tempfile.mkdtemp(prefix="chatlens-run-")
     rows = spark.createDataFrame([(1, dt.datetime(2026, 3, 14, 18)), (2, dt.datetime(2026, 3, 14, 18))],
                                  "k INT, t TIMESTAMP")
-    for batch_id in (0, 0, 1):
-        touched = land_new(rows, F.col("t"), ["k"], f"{run}/t", batch_id)
-    assert touched.count() == 0
+    for _ in range(3):
+        assert land_new(rows, F.col("t"), ["k"], f"{run}/t").count() == 2
     assert sorted(r["k"] for r in spark.read.parquet(f"{run}/t").collect()) == [1, 2]
 
 
+KAPPA = [("Kappa", "1", True, 500)], "code STRING, emote_id STRING, is_free BOOLEAN, usage_count BIGINT"
+
+
+def test_a_job_with_a_new_checkpoint_keeps_what_is_stored(spark):
+    """Two jobs, each with its own landing folder and checkpoint, write the same tables."""
+    run = tempfile.mkdtemp(prefix="chatlens-run-")
+    schema = "topic_partition INT, topic_offset BIGINT, received_at TIMESTAMP, value STRING"
+    dictionary = spark.createDataFrame(*KAPPA)
+    for job in range(2):
+        records = [chat(10 * job + i, "2026-03-14 18:00:00") for i in range(10)]
+        spark.createDataFrame(records, schema).write.parquet(f"{run}/landing{job}/part=0")
+        jobs.drain(jobs.start_rollups(spark, f"{run}/landing{job}/", dictionary, f"{run}/tables", f"{run}/check{job}",
+                                      jobs.DRAIN_TRIGGER, keep_updates=True))
+    assert spark.read.parquet(f"{run}/tables/messages").count() == 20
+    assert [r["global_emotes"] for r in spark.read.parquet(f"{run}/tables/channel_counts").collect()] == [20]
+    compacted = jobs.compact_updates(spark, f"{run}/tables/_updates/channel_counts", f"{run}/compacted")
+    assert [r["global_emotes"] for r in compacted.collect()] == [20]
+
+
+def test_a_batch_reads_only_the_buckets_it_touches_and_merges_their_files(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="chatlens-run-")
+    path, noon = f"{run}/t", dt.datetime(2026, 3, 14, 12)
+    many = spark.range(1000).select(F.col("id").alias("k"), (F.lit(noon) + F.make_dt_interval(mins=F.col("id") * 10)).alias("t"))
+    land_new(many, F.col("t"), ["k"], path)
+    listed = []
+    monkeypatch.setattr(sinks, "exists", lambda spark, folder: listed.append(folder) or exists(spark, folder))
+    for i in range(sinks.MOST_FILES + 1):
+        rows = spark.createDataFrame([(0, noon), (2000 + i, noon)], many.schema)
+        landed = land_new(rows, F.col("t"), ["k"], path)
+    assert set(listed) == {f"{path}/date=2026-03-14/bucket={{72}}"}
+    assert all("/bucket=72/" in f for f in landed.inputFiles())
+    assert len(landed.inputFiles()) < sinks.MOST_FILES and landed.count() == sinks.MOST_FILES + 2
+    assert spark.read.parquet(path).count() == 1000 + sinks.MOST_FILES + 1
+
+
+def test_an_interrupted_merge_is_made_good(spark):
+    """The copy made before a merge holds a row that the table lost when the job ended."""
+    run = tempfile.mkdtemp(prefix="chatlens-run-")
+    rows = spark.createDataFrame([(k, dt.datetime(2026, 3, 14, 18)) for k in range(5)], "k INT, t TIMESTAMP")
+    landed = land_new(rows, F.col("t"), ["k"], f"{run}/t")
+    landed.write.parquet(f"{run}/lost-merging")
+    land_new(rows.where("k < 3"), F.col("t"), ["k"], f"{run}/lost")
+    for _ in range(2):
+        sinks.restore_merged(spark, f"{run}/lost", ["k"])
+        assert sorted(r["k"] for r in spark.read.parquet(f"{run}/lost").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_only_a_missing_path_is_absent(spark):
     assert not exists(spark, tempfile.mkdtemp() + "/none")
     with pytest.raises(Exception, match="nosuchscheme"):

@@ -7,14 +7,18 @@ import sys
 SCRIPT = """
 import os, sys
 from pyspark.sql import SparkSession
-from chatlens.plans import approx, reports
+from chatlens.plans import approx, listings, reports
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "4").getOrCreate())
 data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 import datetime as dt
 rows = [reports.channel_totals(spark, data).collect(),
         reports.channel_totals(spark, data, as_of=dt.datetime(2026, 3, 14, 20)).collect(),
-        approx.emote_usage_forecast(spark, data, min_uses=1).selectExpr("channel", "string(window_end)", "free_forecast").collect()]
+        approx.emote_usage_forecast(spark, data, min_uses=1).selectExpr("channel", "string(window_end)", "free_forecast").collect(),
+        listings.active_channels(spark, data).collect(),
+        listings.active_channels(spark, data, snapshot_at=dt.datetime(2026, 3, 14, 20)).collect(),
+        listings.top_videos(spark, data, dt.datetime(2026, 3, 14), period="week", offset=0).collect()]
+assert all(rows)
 print("ROWS", [sorted(map(tuple, r)) for r in rows])
 """
 
