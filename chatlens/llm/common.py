@@ -31,6 +31,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def in_fold(modulus: int, remainder: int, doc_id: str = "doc_id") -> Column:
     """Whether the CRC-32 of the id written as text has this remainder (false without an id)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % modulus == remainder, F.lit(False))

@@ -171,18 +171,22 @@ def with_next(documents: DataFrame, order: str = "doc_id") -> DataFrame:
         F.min("o").alias("first"),
         F.percentile_approx("o", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("cuts")).first()
     cuts = sorted({c for c in found["cuts"] or [] if c > found["first"]})
-    listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>") if cuts else None
 
-    def number(value):
+    def number(value, cuts: list[int]):
         """How many cuts are at or below the value, in two steps of about the root of their number."""
-        if listed is None:
+        if not cuts:
             return F.lit(0)
         step = max(1, int(len(cuts) ** 0.5))
-        tops = F.split(F.lit(",".join(map(str, cuts[step - 1::step]))), ",").cast("array<bigint>")
+        listed, tops = (F.split(F.lit(",".join(map(str, c))), ",").cast("array<bigint>")
+                        for c in (cuts, cuts[step - 1::step]))
         coarse = F.size(F.filter(tops, lambda c: c <= value)) * step
         return coarse + F.size(F.filter(F.slice(listed, coarse + 1, F.lit(step)), lambda c: c <= value))
 
-    rows = documents.withColumn("_order", place).withColumn("_own", number(F.col("_order")))
+    # Quantiles are rounded; the smallest value present in each range takes their place.
+    present = documents.select(place.alias("o")).groupBy(number(F.col("o"), cuts).alias("own")).agg(F.min("o").alias("o"))
+    cuts = sorted(r["o"] for r in present.collect())[1:]
+    listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>") if cuts else None
+    rows = documents.withColumn("_order", place).withColumn("_own", number(F.col("_order"), cuts))
     starts = F.get(listed, F.col("_own") - 1) == F.col("_order") if listed is not None else F.lit(False)
 
     def copy(at, follows):

@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 # Training reads at most about this many documents of each language, and these windows of each.
 DOCUMENTS_PER_LANGUAGE = 1500
 WINDOWS_PER_DOCUMENT = 4
+# Few documents are cut into more windows, up to this many in all.
+LEAST_WINDOWS = 4000
 WINDOW_BYTES = 64
 HIDDEN = 12
 STEPS = 350
@@ -29,14 +31,15 @@ BATCH = 256
 LEARNING_RATE = 0.01
 # Windows that go through the network side by side when texts are labelled.
 WINDOWS_AT_ONCE = 8192
-# A text is in no language if the network gives "none of them" at least this share of it. Of 12,820
-# documents held out of learning none comes above 0.54, nor do texts that mix two languages; random
-# characters and other scripts start at 0.91. Texts shorter than SURE_BYTES are not judged by it:
-# in a short clean text one password can make up most of the bytes.
-NO_LANGUAGE = 0.8
-SURE_BYTES = 128
-# With fewer labelled documents "none of them" is not learned: it would take in clean texts.
-ENOUGH_DOCUMENTS = 500
+# A text is in a learned language if the network gives the languages more than this share of it,
+# counted as if the text began with some more bytes in one of them: in a short clean text one password
+# can make up most of the bytes. Of documents held out of learning none comes below 0.4; random
+# characters and other scripts stay below 0.11.
+LANGUAGE_SHARE = 0.2
+CLEAR_BYTES = 32
+# The fewer documents were learned from, the smaller the share that will do, down to none at this
+# number: a network that has seen little takes clean texts for noise.
+FEW_DOCUMENTS = 20
 # First letters of alphabets from which texts in unknown languages are made.
 _ALPHABETS = "αаאاअกあ一가"
 _CODE_SIGNS = ["(", ")", "_", ".", " = ", "();\n    ", "[", "]: ", " {\n  ", " == ", "->", "::", ", ", "='"]
@@ -159,7 +162,7 @@ def _windows(data: bytes, size: int) -> bytes:
 
 
 def _predict(texts: list[str | None], network: dict, languages: list[str], window: int):
-    """Language and score of each text."""
+    """Best language and score of each text, and its share in any language; None without a letter."""
     data = [t.encode("utf-8", "surrogatepass") if t and _LETTER.search(t) else b"" for t in texts]
     counts = np.array([-(-len(d) // window) for d in data])
     sums = np.zeros((len(data), len(languages) + 1))
@@ -178,16 +181,17 @@ def _predict(texts: list[str | None], network: dict, languages: list[str], windo
                     sums[:, c] += np.bincount(whose[now], got[c], len(data))
             owner, held, part = [], 0, []
     lengths = np.array([len(d) for d in data])
-    found = (lengths > 0) & ((lengths < SURE_BYTES) | (sums[:, -1] < NO_LANGUAGE * lengths))
     best = sums[:, :-1].argmax(axis=1)
     score = np.clip(sums[np.arange(len(data)), best] / np.maximum(lengths, 1), 0, 1)
-    return [languages[b] if f else UNDETERMINED for b, f in zip(best, found)], score
+    share = (lengths - sums[:, -1] + CLEAR_BYTES) / (lengths + CLEAR_BYTES)
+    return [languages[b] if n else None for b, n in zip(best, lengths)], score, share
 
 
 def _label(network: dict, languages: list[str], window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2048):
-            named, score = _predict(batch.column("text").to_pylist(), network, languages, window)
+            named, score, _ = _predict(batch.column("text").to_pylist(), network, languages, window)
+            named = [n or UNDETERMINED for n in named]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(named, pa.string()), pa.array(score, pa.float64())],
                 ["doc_id", "lang_pred", "score"])
@@ -197,8 +201,9 @@ def _label(network: dict, languages: list[str], window: int):
 def _keep(network: dict, languages: list[str], window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2048):
-            named, _ = _predict(batch.column("text").to_pylist(), network, languages, window)
-            yield batch.filter(pa.array([n != UNDETERMINED for n in named], pa.bool_()))
+            named, _, share = _predict(batch.column("text").to_pylist(), network, languages, window)
+            yield batch.filter(pa.array([n is not None and s > network["least_share"] for n, s in zip(named, share)],
+                                        pa.bool_()))
     return run
 
 
@@ -257,18 +262,20 @@ def learn_languages(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANG
     share = F.lit(False)
     for lang in languages:
         share = share | ((F.col("lang") == lang) & id_share(min(1.0, per_language / counts[lang])))
+    chosen = sum(min(n, per_language) for n in counts.values())
+    windows = max(WINDOWS_PER_DOCUMENT, min(window, LEAST_WINDOWS // chosen))
     rows = (known.where(share).select("lang", "text")
-            .mapInArrow(_cut(window, WINDOWS_PER_DOCUMENT), "lang string, part binary").collect())
+            .mapInArrow(_cut(window, windows), "lang string, part binary").collect())
     rows.sort()
     number = {lang: i for i, lang in enumerate(languages)}
     by_language = [[bytes(r["part"]) for r in rows if r["lang"] == lang] for lang in languages]
     even = max(map(len, by_language))
     windows = [w for own in by_language for w in (own * -(-even // max(1, len(own))))[:even]]
     labels = [number[lang] for lang, own in zip(languages, by_language) if own for _ in range(even)]
-    if sum(counts.values()) >= ENOUGH_DOCUMENTS:
-        windows += _windows_in_no_language(windows, even)
-        labels += [len(languages)] * even
-    return languages, fit_network(windows, np.array(labels), len(languages) + 1, steps=steps)
+    windows += _windows_in_no_language(windows, even)
+    labels += [len(languages)] * even
+    network = fit_network(windows, np.array(labels), len(languages) + 1, steps=steps)
+    return languages, network | {"least_share": LANGUAGE_SHARE * max(0.0, 1 - FEW_DOCUMENTS / chosen)}
 
 
 def identify_languages(documents: DataFrame, languages: list[str], network: dict,
@@ -276,8 +283,8 @@ def identify_languages(documents: DataFrame, languages: list[str], network: dict
     """doc_id, lang_pred and score (0 to 1) of every whole text.
 
     A null text or one without any letter is ``und`` with score 0, as is every text if no language
-    was learned. A text that the network finds in none of the languages, such as noise, is ``und``
-    with the score of the likeliest one. Rows that repeat a ``doc_id`` or have none are each labelled.
+    was learned. Any other text gets the likeliest of the learned languages. Rows that repeat a
+    ``doc_id`` or have none are each labelled.
     """
     rows = documents.select("doc_id", "text")
     if not languages:
@@ -288,9 +295,10 @@ def identify_languages(documents: DataFrame, languages: list[str], network: dict
 
 def in_a_language(documents: DataFrame, languages: list[str], network: dict,
                   window: int = WINDOW_BYTES) -> DataFrame:
-    """The documents, with all their columns, for which ``identify_languages`` finds a language.
+    """The documents, with all their columns, whose text is in one of the learned languages.
 
-    If no language was learned, these are all documents whose text has a letter.
+    Noise, code and texts in other scripts are in none, nor are texts without a letter. If no
+    language was learned, all documents whose text has a letter are returned.
     """
     if not languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.common import materialize
+from chatlens.llm.common import materialize, quoted
 
 MIN_LINE_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -41,31 +41,32 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_LINE_CHARS,
     replaced, all others are kept.
 
     Keys are compared by two 64-bit hashes. A line of a third of all documents is counted by
-    partial aggregation, and the join that finds its places is one that adaptive execution splits.
+    partial aggregation. Shared lines are written before their places are looked up, so that both
+    sides of that join are plain shuffles, of which adaptive execution splits the hot line's.
     """
     row = F.xxhash64(F.coalesce("text", F.lit("")))
     places = materialize(
         documents.where(F.length("text") >= min_chars)
-        .select(F.col("doc_id").alias("_doc"), row.alias("_row"),
-                F.posexplode(text_lines(F.col("text"))).alias("_pos", "_line"))
-        .where((F.length("_line") >= min_chars) & F.col("_doc").isNotNull())
-        .withColumn("_key", line_key(F.col("_line")))
-        .where(F.length("_key") >= min_chars)
-        .select("_doc", "_row", "_pos", F.xxhash64("_key").alias("_h1"),
-                F.xxhash64(F.lit(1), "_key").alias("_h2")), "line_places")
-    shared = (places.groupBy("_h1", "_h2")
-              .agg(F.count_distinct("_doc").alias("_docs"), F.max("_doc").alias("_holder"))
-              .where(F.col("_docs") >= min_documents).select("_h1", "_h2", "_holder"))
-    dropped = (places.join(shared, ["_h1", "_h2"]).where(F.col("_doc") < F.col("_holder"))
-               .groupBy("_doc", "_row").agg(F.collect_set("_pos").alias("_gone")))
+        .select(F.col("doc_id").alias("doc"), row.alias("row"),
+                F.posexplode(text_lines(F.col("text"))).alias("pos", "line"))
+        .where((F.length("line") >= min_chars) & F.col("doc").isNotNull())
+        .withColumn("key", line_key(F.col("line")))
+        .where(F.length("key") >= min_chars)
+        .select("doc", "row", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
+        "line_places")
+    shared = materialize(places.groupBy("h1", "h2")
+                         .agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("holder"))
+                         .where(F.col("docs") >= min_documents).select("h1", "h2", "holder"), "shared_lines")
+    dropped = (places.join(shared, ["h1", "h2"]).where(F.col("doc") < F.col("holder"))
+               .groupBy("doc", "row").agg(F.collect_set("pos").alias("gone")))
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    lines = text_lines(F.col("text"))
-    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone")),
-                       lambda p: F.get(F.col("_lines"), p))
-    return (documents.select(*columns, F.col("doc_id").alias("_doc"), row.alias("_row"))
-            .join(dropped, ["_doc", "_row"], "left")
-            .withColumn("_lines", lines)
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.coalesce("text", F.lit("")))
-                        .otherwise(F.array_join(stay, "\n")))
-            .select(*columns, F.size("_lines").cast("bigint").alias("n_lines"),
-                    F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint").alias("n_dropped")))
+    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone")),
+                       lambda p: F.get(F.col("lines"), p))
+    text = F.when(F.col("gone").isNull(), F.coalesce("own.text", F.lit(""))).otherwise(F.array_join(stay, "\n"))
+    # The caller's columns stay in a struct meanwhile, so that no name can clash.
+    return (documents.select(F.struct(*map(quoted, columns)).alias("own"), F.col("doc_id").alias("doc"), row.alias("row"))
+            .join(dropped, ["doc", "row"], "left")
+            .withColumn("lines", text_lines(F.col("own.text")))
+            .select(*[text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in columns],
+                    F.size("lines").cast("bigint").alias("n_lines"),
+                    F.coalesce(F.array_size("gone"), F.lit(0)).cast("bigint").alias("n_dropped")))

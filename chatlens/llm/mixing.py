@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.common import materialize
+from chatlens.llm.common import materialize, quoted
 
 MAX_REPEATS = 2.0
 # Blocks of a source, whatever its size: a source's budget is met to about one part in BLOCKS.
@@ -89,9 +89,9 @@ def mix_sources(documents: DataFrame, max_repeats: float = MAX_REPEATS, evenness
                       else F.ceil(F.octet_length("text") / BYTES_PER_TOKEN), F.lit(0)).cast("double")
     columns = [c for c in documents.columns if c not in _ADDED]
     placed = documents.select(
-        *columns, F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("_source"),
+        F.struct(*map(quoted, columns)).alias("_row"), size.alias("_size"), F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("_source"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.length("text")), F.lit(BLOCKS)).cast("int").alias("_block"))
-    blocks = materialize(placed.groupBy("_source", "_block").agg(F.sum(size).alias("_tokens")), "source_blocks")
+    blocks = materialize(placed.groupBy("_source", "_block").agg(F.sum("_size").alias("_tokens")), "source_blocks")
     totals = blocks.groupBy("_source").agg(F.sum("_tokens").alias("_total")).where("_total > 0")
     everything = totals.agg(F.sum("_total")).first()[0] or 0.0
     sources = materialize(totals.withColumn("share", F.col("_total") / F.lit(everything)), "source_shares")
@@ -114,5 +114,5 @@ def mix_sources(documents: DataFrame, max_repeats: float = MAX_REPEATS, evenness
     epochs = F.when(F.coalesce("_copies", F.lit(1)) > 0, F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))
     return (placed.join(materialize(plan, "mixing_plan"), ["_source", "_block"], "left")
             .withColumn("epoch", F.explode(epochs))
-            .select(*columns, "epoch", F.col("_block").alias("block"),
+            .select(*[F.col("_row")[c].alias(c) for c in columns], "epoch", F.col("_block").alias("block"),
                     F.xxhash64(F.lit(seed), "_source", "epoch", "_block").alias("position")))

@@ -176,9 +176,10 @@ def _links_in_blocks(probes: DataFrame, targets: DataFrame, texts: DataFrame, wo
     def every(n: str):
         return F.explode(F.sequence(F.lit(0), blocks(n) - 1))
 
-    sizes = (probes.groupBy("home").agg(F.count("id").alias("n_probes"))
-             .join(targets.groupBy("home").agg(F.count("id").alias("n_targets")), "home"))
-    bundles = max(1, math.ceil((probes.count() + targets.count()) / BUNDLE))
+    sizes = materialize(probes.groupBy("home").agg(F.count("id").alias("n_probes"))
+                        .join(targets.groupBy("home").agg(F.count("id").alias("n_targets")), "home"), "home_sizes")
+    copies = sizes.agg(F.sum(F.col("n_probes") * blocks("n_targets") + F.col("n_targets") * blocks("n_probes"))).first()[0]
+    bundles = max(1, math.ceil((copies or 0) / BUNDLE))
     bundle = F.pmod(F.xxhash64("home", "p", "t"), F.lit(bundles)).alias("bundle")
     one = probes.join(sizes, "home").select("home", "id", "component", block("n_probes").alias("p"),
                                             every("n_targets").alias("t"))

@@ -8,6 +8,7 @@ space of the bins finds the first bin that fits in logarithmic time.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import math
 import os
@@ -59,6 +60,14 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+@functools.cache
+def _plain_coder(folder: str):
+    """The same tokenizer in a slower library that takes every text."""
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, DESCRIPTION))
+
+
 def _tokenize(folder: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
@@ -68,10 +77,17 @@ def _tokenize(folder: str, capacity: int):
         with open(os.path.join(folder, DESCRIPTION), encoding="utf-8") as description:
             added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
         coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return coder.encode(text, allowed_special="all")
+            except ValueError:  # its regular expression fails on very long white space
+                return _plain_coder(folder).encode(text, add_special_tokens=False).ids
+
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*coder.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
+                ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

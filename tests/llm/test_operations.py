@@ -204,19 +204,21 @@ def test_documents_without_any_language_label_stay(docs):
     assert kept.count() == docs.where(F.col("text").rlike("[a-z]")).count() > 12
 
 
-def test_texts_in_no_learned_language_are_dropped(spark):
+@pytest.mark.parametrize("documents", [50, 245, 300])
+def test_texts_in_no_learned_language_are_dropped(spark, documents):
     rng = np.random.default_rng(8)
     words = {"en": "the that with have this from they would there their about which".split(),
              "de": "der und nicht eine auch sich werden haben einen wurde zwischen".split()}
-    text = {lang: [" ".join(rng.choice(own, 30)) for _ in range(300)] for lang, own in words.items()}
+    text = {lang: [" ".join(rng.choice(own, 30)) for _ in range(documents)] for lang, own in words.items()}
     known = [(i, t, lang) for lang in words for i, t in enumerate(text[lang])]
     clean = ["the that", "nicht", text["en"][0] + " " + text["de"][0], text["de"][1]]
     # Noise and another script, made up for the test.
     noise = ["".join(map(chr, rng.integers(33, 127, 300))), "".join(map(chr, rng.integers(0x430, 0x450, 300)))]
     rows = [(i, t, None) for i, t in enumerate(clean + noise)]
     known, frame = (spark.createDataFrame(r, "doc_id BIGINT, text STRING, lang STRING") for r in (known, rows))
-    kept = langid.in_a_language(frame, *langid.learn_languages(known, steps=150))
-    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(clean)))
+    learned = langid.learn_languages(known, steps=150)
+    assert sorted(r["doc_id"] for r in langid.in_a_language(frame, *learned).collect()) == list(range(len(clean)))
+    assert {r["lang_pred"] for r in langid.identify_languages(frame, *learned).collect()} == {"en", "de"}
 
 
 def test_classifiers_learn_held_out_labels(spark, docs, empty):
@@ -254,3 +256,81 @@ def test_revisits_find_the_latest_earlier_response(spark):
     got = {r["record_id"]: (r["response_id"], r["outcome"]) for r in revisits.resolve_revisits(frame).collect()}
     assert got == {"r1": ("a", "resolved"), "r2": ("a", "changed"), "r3": ("b", "resolved"), "r4": (None, "no_response"),
                    "r5": ("b", "unchecked"), "r6": (None, "no_response")}
+
+
+def test_fingerprints_of_64_bit_ids(spark):
+    """Ids beyond 2**53 are no exact doubles."""
+    ids = [int(i) for i in np.random.default_rng(1).integers(-2**63, 2**63 - 1, 600)]
+    ids += [2**62 + i for i in range(50)]
+    texts = {i: made_up(n, 3) for n, i in enumerate(sorted(ids))}
+    got = {r["doc_id"]: r["edited_sha256"] for r in fingerprints.fingerprint_edits(
+        spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING")).collect()}
+    order = sorted(texts)
+    for i, after in zip(order, order[1:] + order[:1]):
+        half = len(texts[i]) // 2
+        assert got[i] == hashlib.sha256((texts[i][:len(texts[i]) - half] + texts[after][:half]).encode()).hexdigest()
+    assert len(got) == len(texts)
+
+
+def test_very_long_white_space_is_packed(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    import os
+    coder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]
+    got = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), capacity=1 << 21)
+    for r in got.collect():
+        ids = np.array([*coder.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 0], "<u4")
+        assert (r["length"], r["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
+def test_lines_and_mix_take_columns_of_any_name(spark):
+    """Names that the operations use themselves, or that need quotes, and strict arithmetic turned off."""
+    names = ["row", "_row", "lines", "gone", "own", "_source", "_copies", "_size", "a.b", "a`b"]
+    shared = "This line is shared by very many documents here."
+    rows = [(i, f"{i}\n{shared}" if i < 6 else "other", "s", *names) for i in range(8)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        cleaned = linededup.dedup_lines(frame).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert {(r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in cleaned} == {
+        *((i, str(i), 2, 1) for i in range(5)), (5, f"5\n{shared}", 2, 0), (6, "other", 1, 0), (7, "other", 1, 0)}
+    for found in (cleaned, mixing.mix_sources(frame).collect()):
+        assert len(found) == 8 and all([r[n] for n in names] == names for r in found)
+
+
+def test_lines_equal_a_plain_version(spark):
+    rng = np.random.default_rng(11)
+    pool = [" Shared LINE number %d, long enough to be dropped \t" % i for i in range(6)] + ["short", "", "é" * 40]
+    texts = {i: "\n".join(rng.choice([*pool, pool[0].upper()], 6)) for i in range(40)}
+
+    def key(line):
+        line = line.strip(" \t\n\x0b\x0c\r")
+        return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line)
+
+    holders = {}
+    for i, text in texts.items():
+        for k in set(map(key, text.split("\n"))):
+            holders.setdefault(k, []).append(i)
+    got = linededup.dedup_lines(spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {
+        i: "\n".join(x for x in text.split("\n")
+                     if len(key(x)) < 40 or len(holders[key(x)]) < 5 or i == max(holders[key(x)]))
+        for i, text in texts.items()}
+
+
+def test_blocks_of_near_duplicates_stay_small(spark, monkeypatch):
+    """No group of documents that are compared with each other gets many more than the stated number."""
+    monkeypatch.setattr(neardup, "BUNDLE", 300)
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    one, two = (spark.range(600).select(F.lit(1).alias("home"), "id", F.col("id").alias("component")) for _ in range(2))
+    monkeypatch.setattr(neardup, "_meet", lambda words, percent: _sizes)
+    texts = spark.range(600).select("id", F.lit("x").alias("text"))
+    seen = neardup._links_in_blocks(one, two, texts, 2, 80).collect()
+    assert sum(r["a"] for r in seen) == 2 * 600 * 38 and max(r["a"] for r in seen) < 2 * 300
+
+
+def _sizes(probes, targets):
+    import pandas as pd
+    return pd.DataFrame({"a": [len(probes) + len(targets)], "b": [0]})
