@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm import langid, linededup, mixing, neardup, packing
-from chatlens.llm.common import materialize, table
+from chatlens.llm.common import materialize, quoted, table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,10 +27,15 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and documents without an id."""
-    kept = neardup.near_duplicates(docs).where("kept").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    """Keep one document of each group of near copies.
+
+    Documents are told apart by id and text, so different texts under one id, or under none, each
+    count; rows equal in both stay once.
+    """
+    row = F.struct(*map(quoted, docs.columns)).alias("row")
+    rows = docs.select(row, F.xxhash64("doc_id", "text").alias("doc_id"), F.xxhash64("text", "doc_id").alias("other"))
+    kept = neardup.near_duplicates(rows.select("doc_id", "row.text")).where("kept").select("doc_id")
+    return rows.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "other"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
