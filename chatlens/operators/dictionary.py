@@ -58,20 +58,21 @@ def catalog_entries(free: DataFrame, valid: DataFrame) -> DataFrame:
             .unionByName(valid.select("emote_id", "code", F.lit(False).alias("is_free"))))
 
 
-def historical_usage(archive_rows: DataFrame, entries: DataFrame) -> DataFrame:
+def historical_usage(archive_rows: DataFrame, entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per catalog entry, how many archive tokens equal its code (>= 1 only).
 
     Every token adds one to every entry carrying that code. Tokens are semi-
     joined to the catalog codes and counted per code before the join to the
-    entries, so the shuffle carries one partial row per code and task.
+    entries, so the shuffle carries one partial row per code and task. With ``by``,
+    uses are counted separately for each value of these archive columns.
     """
     codes = entries.select("code").distinct()
     per_code = (archive_rows.where(F.col("message").isNotNull())
-                .select(F.explode(F.split("message", " ", -1)).alias("code"))
+                .select(*by, F.explode(F.split("message", " ", -1)).alias("code"))
                 .join(codes, "code", "left_semi")
-                .groupBy("code").agg(F.count(F.lit(1)).alias("n")))
+                .groupBy(*by, "code").agg(F.count(F.lit(1)).alias("n")))
     return (per_code.join(entries, "code")
-            .groupBy("emote_id", "is_free").agg(F.sum("n").alias("usage_count")))
+            .groupBy(*by, "emote_id", "is_free").agg(F.sum("n").alias("usage_count")))
 
 
 def frequent_emotes(usage: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:

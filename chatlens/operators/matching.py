@@ -41,21 +41,30 @@ def topic_tokens(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 
 
 def dictionary_codes(dictionary: DataFrame, is_free: bool | None = None) -> DataFrame:
-    d = dictionary.select("code", "is_free")
+    d = dictionary.select("code", "is_free", *[c for c in dictionary.columns if c == "valid_from"])
     if is_free is not None:
         d = d.where(F.col("is_free") == F.lit(is_free))
     return d
 
 
+def _matches(tok: DataFrame, codes: DataFrame):
+    """The token equals the code; if codes have a time from which they hold, not before it."""
+    same = tok["token"] == codes["code"]
+    if "valid_from" in codes.columns:
+        same = same & (codes["valid_from"].isNull() | (tok["ts"] >= codes["valid_from"]))
+    return same
+
+
 def occurrences(tok: DataFrame, dictionary: DataFrame, is_free: bool | None = None,
                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Tokens that equal a dictionary code, as (position, pos, channel, ts, emote_name, is_free, *extra).
 
     ``is_free`` limits the match to one tier; None matches both tiers, so a code
-    present in both gives two rows.
+    present in both gives two rows. A dictionary with a column ``valid_from`` matches each
+    message with the codes that hold at its time; null holds always.
     """
     d = dictionary_codes(dictionary, is_free)
-    return (tok.join(d, tok["token"] == d["code"], "inner")
+    return (tok.join(d, _matches(tok, d), "inner")
             .select(*POSITION, "pos", "channel", "ts",
                     F.col("token").alias("emote_name"), "is_free", *extra))
 
@@ -67,8 +76,7 @@ def tier_tagged_tokens(tok: DataFrame, dictionary: DataFrame) -> DataFrame:
     yields a row and rollups can emit zero rows for it.
     """
     d = dictionary_codes(dictionary)
-    return (tok.join(d, tok["token"] == d["code"], "left")
-            .drop("code"))
+    return tok.join(d, _matches(tok, d), "left").drop("code", "valid_from")
 
 
 def message_tier_counts(messages: DataFrame, dictionary: DataFrame,

@@ -27,6 +27,7 @@ from chatlens.sources.catalog import TOPIC_IDS_PATH, object_entries, unreadable_
 from chatlens.sources.listings import listed_video_ids
 from chatlens.sources.sinks import ROLLUP_COLUMNS, latest_window, read_by_date, read_stored, write_by_date
 from chatlens.sources.tables import read_table, table_path
+from chatlens.sources.usage import count_new_videos, total_usage
 
 # What is written once per session, and the landed tables it is made from.
 CATALOG = ("catalog_files", "channel_emote_sets")
@@ -38,8 +39,9 @@ _WRITTEN: dict[tuple, str] = {}
 
 
 class ChatData:
-    def __init__(self, spark: SparkSession, data_dir: str, tables: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: str | None = None, usage: str | None = None):
         self.spark = use_utc(spark)
+        self.usage = usage
         self.data_dir = data_dir.rstrip("/")
         self.tables = tables
         self._states: dict[str, tuple] = {}
@@ -110,7 +112,14 @@ class ChatData:
         return load_archive(self.table("archive_chat"),
                             self.manifest() if manifest is None else manifest)
 
+    def usage_by_video(self, table: str | None = None) -> DataFrame:
+        """Uses per archived video from the stored counts in ``table``, after adding those of new videos."""
+        return count_new_videos(self.table("archive_chat"), self.manifest(), self.catalog_entries(),
+                                table or run_folder(self.spark, "usage_by_video"))
+
     def historical_usage(self) -> DataFrame:
+        if self.usage:
+            return total_usage(self.usage_by_video(self.usage))
         return dic.historical_usage(self.archive(), self.catalog_entries())
 
     def frequent_emotes(self, min_count: int = dic.DEFAULT_MIN_COUNT) -> DataFrame:

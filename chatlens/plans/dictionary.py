@@ -49,6 +49,11 @@ def historical_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ChatData(spark, data_dir).historical_usage()
 
 
+def usage_by_video(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Uses of each catalog emote per archived video; a later run on the same ``table`` counts new videos only."""
+    return ChatData(spark, data_dir).usage_by_video(table)
+
+
 def frequent_emotes(spark: SparkSession, data_dir: str,
                     min_count: int = dic.DEFAULT_MIN_COUNT) -> DataFrame:
     """Catalog emotes used more than ``min_count`` times in archived chat."""
@@ -73,13 +78,13 @@ def reduced_dictionary(spark: SparkSession, data_dir: str,
 
 
 def emote_dictionary(spark: SparkSession, data_dir: str, out: str | None = None,
-                     min_count: int = dic.DEFAULT_MIN_COUNT) -> DataFrame:
+                     min_count: int = dic.DEFAULT_MIN_COUNT, usage: str | None = None) -> DataFrame:
     """The preparation job: write the match dictionary, its JSON exports and catalog errors.
 
-    Output folder layout: ``table/`` (parquet), ``exports/<name>.json``
+    With ``usage``, the folder of ``usage_by_video``, only new videos are counted. Output folder layout: ``table/`` (parquet), ``exports/<name>.json``
     (one small JSON object each) and ``catalog_errors/``.
     """
-    data = ChatData(spark, data_dir)
+    data = ChatData(spark, data_dir, usage=usage)
     out = out or run_folder(data.spark, "emote_dictionary")
     data.build_dictionary(min_count).write.mode("overwrite").parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import reports as r
+from chatlens.operators.dictionary import DEFAULT_MIN_COUNT
 from chatlens.plans.context import ChatData
 from chatlens.session import exists, run_folder
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION
 from chatlens.sources.sinks import ROLLUP_COLUMNS, write_by_date
 from chatlens.sources.tables import table_path
-from chatlens.streaming import jobs
+from chatlens.streaming import jobs, timelines, upkeep
 
 
 def _setup(spark: SparkSession, data_dir: str, job: str):
@@ -118,6 +119,23 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/boards/emotes")
 
 
+def timeline_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel's emote counts at three resolutions, kept current as chat streams in."""
+    data, run, source = _setup(spark, data_dir, "timeline_rollups")
+    jobs.drain(timelines.start_timelines(spark, source, data.dictionary(), f"{run}/tables", f"{run}/checkpoint",
+                                         jobs.DRAIN_TRIGGER))
+    return timelines.read_resolutions(spark, f"{run}/tables")
+
+
+def dictionary_refresh(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """The dictionary with the emotes that became frequent in live chat, and since when each holds."""
+    data, run, source = _setup(spark, data_dir, "dictionary_refresh")
+    upkeep.candidates(data.invert_dictionary(), data.historical_usage(), data.catalog_entries()).write.parquet(f"{run}/candidates")
+    jobs.drain(upkeep.start_upkeep(spark, source, spark.read.parquet(f"{run}/candidates"), f"{run}/tables",
+                                   f"{run}/checkpoint", min_count, jobs.DRAIN_TRIGGER))
+    return upkeep.read_versions(spark, f"{run}/tables")
+
+
 def chat_ingest(spark: SparkSession, data_dir: str, host: str = irc.DEFAULT_HOST) -> DataFrame:
     """Capture job: raw reads to published JSON records; login failures reported beside them."""
     data = ChatData(spark, data_dir)

@@ -112,23 +112,30 @@ def start_chat_source(spark: SparkSession, source: str, sink: str, quarantine: s
     return start_messages(read_table_stream(spark, source, "chat_records"), sink, checkpoint, trigger, quarantine)
 
 
-def rollup(name: str, dictionary: DataFrame) -> Derive:
-    """How the rollup table ``name`` is computed from messages."""
+def rollup(name: str, dictionary: DataFrame | str) -> Derive:
+    """How the rollup table ``name`` is computed from messages.
+
+    A dictionary given as a folder is read anew each time, so a running job takes up changes.
+    """
     if name == "topic_counts":
         return lambda messages: rollups.topic_counts(messages).select(*ROLLUP_COLUMNS[name])
     count = {"channel_counts": rollups.channel_counts, "emote_counts": rollups.emote_counts}[name]
-    return lambda messages: count(messages, dictionary).select(*ROLLUP_COLUMNS[name])
+
+    def derive(messages: DataFrame) -> DataFrame:
+        codes = messages.sparkSession.read.parquet(dictionary) if isinstance(dictionary, str) else dictionary
+        return count(messages, codes).select(*ROLLUP_COLUMNS[name])
+    return derive
 
 
-def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: DataFrame, tables: str,
+def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: DataFrame | str, tables: str,
                   checkpoint: str, trigger: dict = LIVE_TRIGGER, quarantine: str | None = None,
                   names=("channel_counts", "emote_counts", "topic_counts"),
                   max_files_per_trigger: int | None = None, keep_updates: bool = False,
                   after: After | None = None) -> StreamingQuery:
     """The live job: keep the rollup tables under ``tables`` current, one row per key.
 
-    The topic is read and decoded once for all of them. ``dictionary`` should be a written table,
-    as every micro-batch reads it. ``source`` is a folder of landed records, or a stream of them
+    The topic is read and decoded once for all of them. ``dictionary`` is a written table
+    or its folder, as every micro-batch reads it. ``source`` is a folder of landed records, or a stream of them
     such as ``chatlens.sources.broker.read_topic`` gives.
     """
     records = (source if isinstance(source, DataFrame)
