@@ -60,14 +60,6 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-@functools.cache
-def _plain_coder(folder: str):
-    """The same tokenizer in a slower library that takes every text."""
-    import tokenizers
-
-    return tokenizers.Tokenizer.from_file(os.path.join(folder, DESCRIPTION))
-
-
 def _tokenize(folder: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
@@ -78,11 +70,18 @@ def _tokenize(folder: str, capacity: int):
             added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
         coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
+        @functools.cache
+        def plain_coder():
+            """The same tokenizer in a slower library that takes every text."""
+            import tokenizers
+
+            return tokenizers.Tokenizer.from_file(os.path.join(folder, DESCRIPTION))
+
         def encode(text: str) -> list[int]:
             try:
                 return coder.encode(text, allowed_special="all")
             except ValueError:  # its regular expression fails on very long white space
-                return _plain_coder(folder).encode(text, add_special_tokens=False).ids
+                return plain_coder().encode(text, add_special_tokens=False).ids
 
         for batch in slices(batches):
             rows = []
