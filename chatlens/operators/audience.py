@@ -10,6 +10,8 @@ from chatlens.operators.joins import small_side
 from chatlens.operators.matching import dictionary_codes, occurrences, split_tokens, tokens
 
 DEFAULT_HIGHLIGHTS = 10
+# Channels of one chatter are paired in blocks of this many, so that no task pairs all of a bot's channels.
+PAIRED_CHANNELS = 256
 
 
 def chatter_emotes(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -51,9 +53,18 @@ def audience_overlap(messages: DataFrame) -> DataFrame:
     sets = (audience.groupBy("username").agg(F.sort_array(F.collect_set("channel")).alias("visited"))
             .where(F.size("visited") > 1)
             .groupBy("visited").agg(F.count(F.lit(1)).alias("n")))
-    shared = (sets.select("n", "visited", F.posexplode("visited").alias("i", "channel_a"))
-              .select("n", "channel_a", F.explode(F.slice("visited", F.col("i") + 2, F.size("visited")))
-                      .alias("channel_b"))
+    last = F.floor((F.size("visited") - 1) / PAIRED_CHANNELS).cast("int")
+
+    def block(number: str):
+        return F.slice("visited", F.col(number) * PAIRED_CHANNELS + 1, PAIRED_CHANNELS)
+
+    blocks = (sets.withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+              .withColumn("j", F.explode(F.sequence("i", last)))
+              .select("n", block("i").alias("first"), block("j").alias("second"))
+              .repartition(F.xxhash64("first", "second")))
+    shared = (blocks.select("n", "second", F.explode("first").alias("channel_a"))
+              .select("n", "channel_a", F.explode("second").alias("channel_b"))
+              .where(F.col("channel_a") < F.col("channel_b"))
               .groupBy("channel_a", "channel_b").agg(F.sum("n").alias("shared")))
     return (shared.join(sizes.toDF("channel_a", "chatters_a"), "channel_a")
             .join(sizes.toDF("channel_b", "chatters_b"), "channel_b")

@@ -1,4 +1,4 @@
-"""Size-checked broadcast for join sides whose size Spark can't tell beforehand."""
+"""Joins for sides of unknown size and for rows without a key."""
 
 from __future__ import annotations
 
@@ -22,3 +22,13 @@ def small_side(df: DataFrame, most: int = BROADCAST_MAX_BYTES) -> DataFrame:
     row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(_ROW_BYTES))
     size = df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
     return F.broadcast(df) if size <= most else df
+
+
+def left_join_spread(rows: DataFrame, other: DataFrame, key: str, by: list[str]) -> DataFrame:
+    """Left join on ``key`` that spreads rows without a key over the tasks, by their columns ``by``.
+
+    A plain left join sends all of them to one task, though they match nothing.
+    """
+    place = F.when(F.col(key).isNull(), F.xxhash64(*by)).otherwise(F.xxhash64(key))
+    return (rows.withColumn("_place", place).join(other.withColumn("_place", F.xxhash64(key)), [key, "_place"], "left")
+            .drop("_place"))

@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.operators.joins import left_join_spread
 from chatlens.operators.matching import (
-    DEFAULT_TOPIC, occurrences, tier_tagged_tokens, tokens, topic_tokens,
+    DEFAULT_TOPIC, occurrences, split_tokens, tier_tagged_tokens, tokens, topic_tokens,
 )
+from chatlens.operators.prefilter import may_be_listed
 
 WINDOW_SECONDS = 12
 TIER_SUMS = ["global_emotes", "subscriber_emotes", "total_emotes"]
@@ -41,6 +43,28 @@ def channel_counts(messages: DataFrame, dictionary: DataFrame,
             .select(F.col("w.end").alias("window_end"), "channel", *TIER_SUMS))
 
 
+def catalog_counts(messages: DataFrame, codes: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """As ``channel_counts``, for a catalog (code, is_free) too large to be broadcast.
+
+    Tokens pass a Bloom filter over the codes where they are read and are counted per window before
+    the join. Each message also gives a null token, so windows without emotes keep their zero row.
+    """
+    tiers = (codes.groupBy(F.col("code").alias("token"))
+             .agg(F.count_if("is_free").alias("free"), F.count_if(~F.col("is_free")).alias("paid")))
+    token = F.explode(F.concat(F.array(F.lit(None).cast("string")), split_tokens()))
+    key = ["window_end", "channel"]
+    counted = (messages.select(_window(seconds).end.alias("window_end"), "channel", token.alias("token"))
+               .where(F.col("token").isNull() | may_be_listed("token", codes))
+               .groupBy(*key, "token").agg(F.count(F.lit(1)).alias("n")))
+
+    def uses(tier: str):
+        return F.sum(F.col("n") * F.coalesce(tier, F.lit(0)))
+
+    return (left_join_spread(counted, tiers, "token", key).groupBy(*key)
+            .agg(uses("free").alias("global_emotes"), uses("paid").alias("subscriber_emotes"),
+                 (uses("free") + uses("paid")).alias("total_emotes")))
+
+
 def emote_counts(messages: DataFrame, dictionary: DataFrame,
                  seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Uses per (window_end, channel, emote_name, is_free); a code in both tiers gives two rows."""

@@ -47,6 +47,12 @@ def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.channel_counts(data.spoken(), data.dictionary())
 
 
+def catalog_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses of every emote in the catalogs, frequent or not, per channel and window, zero rows kept."""
+    data = ChatData(spark, data_dir)
+    return rollups.catalog_counts(data.spoken(), data.catalog_entries().select("code", "is_free").distinct())
+
+
 def emote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses per emote, channel, tier and 12-second window."""
     data = ChatData(spark, data_dir)
