@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.operators.joins import left_join_spread
+
 # Headers of a 304 response that replace those of the stored response.
 UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 # Query parameters that name a referrer, not a page.
 TRACKING = r"(utm_[^=&]*|ref|fbclid|gclid)"
 SLICE = "hour"
+# Groups into which records without a URL or time are dealt.
+UNKNOWN_GROUPS = 4096
 
 
 def canonical_url(url: Column) -> Column:
@@ -59,21 +63,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     keyed = records.select(
         "record_id", "fetched_at", "status", canonical_url(F.col("url")).alias("url_key"),
         F.date_trunc(SLICE, "fetched_at").alias("slice"), F.unix_micros("fetched_at").alias("at"))
+    known = F.col("url_key").isNotNull() & F.col("at").isNotNull()
+    # Records that can match nothing are spread over many groups instead of sharing one null key.
+    keyed = keyed.withColumn("apart", F.when(known, 0).otherwise(F.pmod(F.xxhash64("record_id"), F.lit(UNKNOWN_GROUPS))))
     mark = F.when((F.col("status") == 200) & F.col("at").isNotNull(), F.struct("at", "record_id"))
-    in_slice = Window.partitionBy("url_key", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("url_key", "slice", "apart").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     revisits = keyed.withColumn("near", F.max(mark).over(in_slice)).where("status = 304")
-    slices = Window.partitionBy("url_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = (keyed.groupBy("url_key", "slice").agg(F.max(mark).alias("latest"))
-              .withColumn("before", F.max("latest").over(slices)).select("url_key", "slice", "before"))
-    known = F.col("url_key").isNotNull() & F.col("at").isNotNull()
-    placed = (revisits.join(before, ["url_key", "slice"], "left")
+    slices = Window.partitionBy("url_key", "apart").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (keyed.where(known).groupBy("url_key", "slice", "apart").agg(F.max(mark).alias("latest"))
+              .withColumn("before", F.max("latest").over(slices)).select("url_key", "slice", "apart", "before"))
+    placed = (revisits.join(before, ["url_key", "slice", "apart"], "left")
               .select("record_id", "url_key", "fetched_at",
                       F.when(known, F.coalesce("near", "before")["record_id"]).alias("response_id")))
 
     own = records.where("status = 304").groupBy("record_id").agg(F.first("headers").alias("sent"))
     stored = (records.where("status = 200").groupBy(F.col("record_id").alias("response_id"))
               .agg(F.first("headers").alias("stored")))
-    joined = placed.join(own, "record_id", "left").join(stored, "response_id", "left")
+    joined = left_join_spread(placed.join(own, "record_id", "left"), stored, "response_id", ["record_id"])
 
     def differs(name: str) -> Column:
         plain = [F.regexp_replace(_header(F.col(c), name), "^W/", "") for c in ("sent", "stored")]

@@ -258,6 +258,36 @@ def test_revisits_find_the_latest_earlier_response(spark):
                    "r5": ("b", "unchecked"), "r6": (None, "no_response")}
 
 
+def test_revisits_equal_a_scan_of_all_records(spark):
+    """Made-up records of a few pages: ties, nulls, repeated revisits, other columns and no rows at all."""
+    rng = np.random.default_rng(7)
+    urls = ["http://a.org/x", "https://www.a.org/x/", "a.org/x?utm_source=y", "b.org/", "b.org/?q=1", None]
+    page = {u: u and ("a" if "/x" in u else u) for u in urls}
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for n in range(600):
+        when = None if rng.random() < 0.05 else start + dt.timedelta(minutes=int(rng.integers(0, 400)))
+        tag = [None, '"1"', '"2"'][rng.integers(0, 3)]
+        rows.append((f"r{n:03}", urls[rng.integers(0, len(urls))], when, int(rng.choice([200, 304, 404])),
+                     [("ETag", tag)] if tag else None, "kept out", n))
+    rows += [r for r in rows if r[3] == 304][:20]
+    schema = ("record_id STRING, url STRING, fetched_at TIMESTAMP, status INT, headers ARRAY<STRUCT<name: STRING, value: STRING>>, "
+              "outcome STRING, slice INT")
+    expected = []
+    for name, url, when, status, sent, *_ in rows:
+        if status != 304:
+            continue
+        found = max(((r[2], r[0], r[4]) for r in rows if r[3] == 200 and None not in (url, when, r[1], r[2])
+                     and page[r[1]] == page[url] and r[2] < when), key=lambda r: r[:2], default=None)
+        outcome = ("no_response" if found is None else "unchecked" if None in (sent, found[2])
+                   else "resolved" if sent == found[2] else "changed")
+        expected.append((name, found and found[1], outcome))
+    frame = spark.createDataFrame(rows, schema)
+    got = revisits.resolve_revisits(frame).select("record_id", "response_id", "outcome").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert revisits.resolve_revisits(frame.limit(0)).count() == 0
+
+
 def test_fingerprints_of_64_bit_ids(spark):
     """Ids beyond 2**53 are no exact doubles."""
     ids = [int(i) for i in np.random.default_rng(1).integers(-2**63, 2**63 - 1, 600)]
