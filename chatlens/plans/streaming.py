@@ -18,7 +18,7 @@ from chatlens.sources import irc
 from chatlens.sources.chat import POSITION
 from chatlens.sources.sinks import ROLLUP_COLUMNS, write_by_date
 from chatlens.sources.tables import table_path
-from chatlens.streaming import jobs, timelines, upkeep
+from chatlens.streaming import jobs, sliding, timelines, upkeep
 
 
 def _setup(spark: SparkSession, data_dir: str, job: str):
@@ -127,6 +127,14 @@ def timeline_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.read_resolutions(spark, f"{run}/tables")
 
 
+def live_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses per channel over one-minute windows that start every 12 seconds, kept current by a stream."""
+    data, run, source = _setup(spark, data_dir, "live_sliding_counts")
+    jobs.drain(sliding.start_sliding(spark, source, data.dictionary(), f"{run}/tables", f"{run}/checkpoint",
+                                     trigger=jobs.DRAIN_TRIGGER))
+    return sliding.read_sliding(spark, f"{run}/tables")
+
+
 def dictionary_refresh(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """The dictionary with the emotes that became frequent in live chat, and since when each holds."""
     data, run, source = _setup(spark, data_dir, "dictionary_refresh")

@@ -40,14 +40,14 @@ def longer_windows(counts: DataFrame, seconds: int) -> DataFrame:
             .select(F.col("end").alias("window_end"), "channel", *TIER_SUMS))
 
 
-def _start(bucket: tuple[dt.date, int]) -> dt.datetime:
+def bucket_start(bucket: tuple[dt.date, int]) -> dt.datetime:
     return dt.datetime.combine(bucket[0], dt.time(), _UTC) + bucket[1] * _BUCKET
 
 
 def buckets_of_longer(touched: Buckets, seconds: int) -> Buckets:
     """Buckets of the longer windows into which the windows of the buckets ``touched`` fall."""
     found, step = set(), dt.timedelta(seconds=seconds)
-    for start in map(_start, touched):
+    for start in map(bucket_start, touched):
         end = dt.datetime.fromtimestamp(-(-start.timestamp() // seconds) * seconds, _UTC)
         while end - step < start + _BUCKET - dt.timedelta(seconds=WINDOW_SECONDS):
             found |= buckets_between(end, end)
@@ -55,17 +55,21 @@ def buckets_of_longer(touched: Buckets, seconds: int) -> Buckets:
     return found
 
 
+def replace_buckets(rows: DataFrame, buckets: Buckets, path: str) -> None:
+    """Replace these buckets of a table by the rows whose windows end in them; other rows are left out."""
+    named = rows.sparkSession.createDataFrame(list(buckets), f"{BUCKET[0]} DATE, {BUCKET[1]} INT")
+    write_buckets(with_bucket(rows, F.col("window_end")).join(F.broadcast(named), BUCKET, "left_semi"), path)
+
+
 def add_up(spark: SparkSession, tables: str, touched: Buckets) -> None:
     """Bring the longer windows up to date after a change of some buckets of ``channel_counts``."""
     schema = stored_schema(COLUMNS, BUCKET[1])
     for finer, seconds in zip(RESOLUTIONS, RESOLUTIONS[1:]):
         touched = buckets_of_longer(touched, seconds)
-        needed = set().union(*(buckets_between(_start(b) - dt.timedelta(seconds=seconds), _start(b) + _BUCKET)
+        needed = set().union(*(buckets_between(bucket_start(b) - dt.timedelta(seconds=seconds), bucket_start(b) + _BUCKET)
                                for b in touched))
         rows = longer_windows(read_buckets(spark, table_of(tables, finer), schema, needed), seconds)
-        whole = spark.createDataFrame(list(touched), f"{BUCKET[0]} DATE, {BUCKET[1]} INT")
-        write_buckets(with_bucket(rows, F.col("window_end")).join(F.broadcast(whole), BUCKET, "left_semi"),
-                      table_of(tables, seconds))
+        replace_buckets(rows, touched, table_of(tables, seconds))
 
 
 def start_timelines(spark: SparkSession, source: str | DataFrame, dictionary: DataFrame | str, tables: str,
