@@ -1,8 +1,8 @@
 """Leaderboards, timelines and totals served from the stored rollups.
 
 Reports read rollup tables (small next to the chat) and never reach the chat
-itself. Parameters that the reference dashboards hard-coded (lookback, k,
-topic, scale, default id) are arguments. Ranking breaks ties by name in binary
+itself. Everything a dashboard may want to set (lookback, k,
+topic, scale, default id) is an argument. Ranking breaks ties by name in binary
 order so results are deterministic. Top-k uses ``orderBy().limit()`` (planned
 as TakeOrderedAndProject) or a per-group ``row_number`` (WindowGroupLimit).
 """
