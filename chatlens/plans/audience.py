@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import audience as a
+from chatlens.operators import moves, subscriptions
+from chatlens.operators.audits import dedupe_content
 from chatlens.plans.context import ChatData
+from chatlens.session import run_folder
 
 
 def chatter_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +38,16 @@ def video_highlights(spark: SparkSession, data_dir: str, k: int = a.DEFAULT_HIGH
     """The moments of each archived video when most chatters reacted, to pick clips."""
     data = ChatData(spark, data_dir)
     return a.video_highlights(data.archive(), data.dictionary(), k)
+
+
+def audience_flow(spark: SparkSession, data_dir: str, gap_minutes: int = moves.DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Where chatters go when they leave a channel, to plan raids and broadcast times; sender retries count once."""
+    return moves.audience_flow(dedupe_content(ChatData(spark, data_dir).messages()), gap_minutes)
+
+
+def inferred_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who subscribes to which channel, judged by the paid emotes they use, to estimate subscription income."""
+    data = ChatData(spark, data_dir)
+    path = run_folder(data.spark, "telling_codes")
+    subscriptions.telling_codes(data.valid_codes(), data.global_catalog(), data.table("channel_emote_sets")).write.parquet(path)
+    return subscriptions.inferred_subscriptions(data.messages("username", "message", "ts"), spark.read.parquet(path))

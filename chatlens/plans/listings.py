@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators import listings as li
+from chatlens.operators import broadcasts
 from chatlens.plans.context import ChatData
 from chatlens.session import latest_time, run_folder
 from chatlens.sources import listings as pages
 from chatlens.sources.archive import load_archive, read_manifest, write_manifest
+from chatlens.streaming import watchlist
 
 
 def normalize_videos(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
@@ -95,3 +97,17 @@ def viewer_emote_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and channel: emotes in the next half hour per thousand viewers."""
     data = ChatData(spark, data_dir)
     return li.viewer_emote_rate(data.rollup("channel_counts"), _streams(data))
+
+
+def broadcast_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report card of every live broadcast: its viewers, and what its chat wrote."""
+    data = ChatData(spark, data_dir)
+    return broadcasts.broadcast_reports(_streams(data), data.tier_counts())
+
+
+def watchlist_refresh(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Channels that the chat listeners join and leave after each snapshot; the watchlist is stored in ``tables``."""
+    data = ChatData(spark, data_dir)
+    tables = tables or run_folder(data.spark, "watchlist_refresh")
+    watchlist.refresh_watchlist(spark, data.table("stream_pages"), tables)
+    return watchlist.read_changes(spark, tables)

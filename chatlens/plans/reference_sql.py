@@ -66,6 +66,10 @@ _QUERIES = {
     "paid_emote_reach": (("chat", "dictionary"), "paid_emote_reach"),
     "emote_first_seen": (("chat", "dictionary"), "emote_first_seen"),
     "video_highlights": (("dictionary",), "video_highlights"),
+    "audience_flow": (("chat",), "audience_flow"),
+    "inferred_subscriptions": (("chat", "dictionary"), "inferred_subscriptions"),
+    "broadcast_reports": (("chat", "dictionary", "listing"), "broadcast_reports"),
+    "watchlist_refresh": (("listing",), "watchlist_changes"),
 }
 
 _VIEWS = {"chat": "chat_views", "dictionary": "dictionary_views", "rollups": "rollup_views",

@@ -81,6 +81,12 @@ def stream_page_rejects(pages: DataFrame) -> DataFrame:
     return _rejects(_parsed(pages, STREAM_PAGE_SCHEMA, "streams"), "streams")
 
 
+def stream_snapshots(pages: DataFrame) -> DataFrame:
+    """Per snapshot, its pages and how many of them have no ``streams`` array: (snapshot_at, pages, failed_pages)."""
+    return (_parsed(pages, STREAM_PAGE_SCHEMA, "streams").groupBy("snapshot_at")
+            .agg(F.count(F.lit(1)).alias("pages"), F.count_if(F.col("_items").isNull()).alias("failed_pages")))
+
+
 def listed_video_ids(pages: DataFrame) -> DataFrame:
     """Archive manifest from listings: every vod id of a parseable page, 'v' removed."""
     return (normalize_videos(pages)

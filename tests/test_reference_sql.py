@@ -59,6 +59,10 @@ QUERIES = {
     "paid_emote_reach": audience.paid_emote_reach,
     "emote_first_seen": audience.emote_first_seen,
     "video_highlights": audience.video_highlights,
+    "audience_flow": audience.audience_flow,
+    "inferred_subscriptions": audience.inferred_subscriptions,
+    "broadcast_reports": listings.broadcast_reports,
+    "watchlist_refresh": listings.watchlist_refresh,
 }
 
 
