@@ -69,6 +69,7 @@ _QUERIES = {
     "audience_flow": (("chat",), "audience_flow"),
     "inferred_subscriptions": (("chat", "dictionary"), "inferred_subscriptions"),
     "broadcast_reports": (("chat", "dictionary", "listing"), "broadcast_reports"),
+    "trending_emotes": (("chat", "dictionary"), "trending_emotes"),
     "watchlist_refresh": (("listing",), "watchlist_changes"),
 }
 

@@ -18,7 +18,7 @@ from chatlens.sources import irc
 from chatlens.sources.chat import POSITION
 from chatlens.sources.sinks import ROLLUP_COLUMNS, write_by_date
 from chatlens.sources.tables import table_path
-from chatlens.streaming import jobs, sliding, timelines, upkeep
+from chatlens.streaming import jobs, sliding, timelines, trends, upkeep
 
 
 def _setup(spark: SparkSession, data_dir: str, job: str):
@@ -113,10 +113,15 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     data, run, source = _setup(spark, data_dir, "live_dashboard")
     jobs.drain(jobs.start_dashboard(spark, source, data.dictionary(), data.topic_ids(), f"{run}/tables",
                                     f"{run}/boards", f"{run}/checkpoint", trigger=jobs.DRAIN_TRIGGER))
-    if not exists(spark, f"{run}/boards/emotes"):  # no message ever came
-        return spark.createDataFrame([], "channel STRING, is_free BOOLEAN, rank INT, emote_name STRING, "
-                                         "count BIGINT, emote_id STRING, image_url STRING")
-    return spark.read.parquet(f"{run}/boards/emotes")
+    return jobs.read_boards(spark, f"{run}/boards")
+
+
+def trending_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emotes and topic tokens that more and more chatters use, as the trend job last refreshed them."""
+    data, run, source = _setup(spark, data_dir, "trending_emotes")
+    jobs.drain(trends.start_trends(spark, source, data.dictionary(), f"{run}/tables", f"{run}/board", f"{run}/checkpoint",
+                                   trigger=jobs.DRAIN_TRIGGER))
+    return trends.read_board(spark, f"{run}/board")
 
 
 def timeline_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ ROLLUP_COLUMNS = {
 }
 
 TYPES = {"window_end": "TIMESTAMP", "channel": "STRING", "emote_name": "STRING", "is_free": "BOOLEAN",
-         DATE_COL: "DATE", "bucket": "INT", "code": "STRING", "hour": "TIMESTAMP"}
+         DATE_COL: "DATE", "bucket": "INT", "code": "STRING", "hour": "TIMESTAMP", "kind": "STRING", "username": "STRING"}
 
 
 def stored_schema(columns: list[str], *more: str) -> StructType:

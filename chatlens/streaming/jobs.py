@@ -16,16 +16,16 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators import rollups
 from chatlens.operators.matching import occurrences, tokens
-from chatlens.functions.columns import IMAGE_URL, image_url, tumbling_end
+from chatlens.functions.columns import IMAGE_URL, channel_name, image_url, tumbling_end
 from chatlens.operators import reports
 from chatlens.operators.reports import DEFAULT_LOOKBACK_MINUTES, channel_timeline
-from chatlens.session import latest_time
+from chatlens.session import exists, latest_time
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION, classify_records
 from chatlens.sources.sinks import (
@@ -55,14 +55,18 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, *, path: str | None =
 
 def start_messages(records: DataFrame, messages: str, checkpoint: str, trigger: dict = LIVE_TRIGGER,
                    quarantine: str | None = None, derived: dict[str, Derive] | None = None,
-                   updates: str | None = None, after: After | None = None) -> StreamingQuery:
+                   updates: str | None = None, after: After | None = None,
+                   arrived: After | None = None) -> StreamingQuery:
     """Store a stream of chat records as messages, each position once, and tables derived from them.
 
     ``derived`` maps a table's path to how it is computed from messages. With ``updates``, each
     batch's recomputed rows are also kept there under ``<table name>/updated_at=<microseconds>``.
+    ``arrived`` is called first, with the micro-batch's own messages.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
+        if arrived is not None:
+            arrived(classified.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS))
         if quarantine:
             land_new(classified.where(F.col("reason").isNotNull()).select(*POSITION, "received_at", "value", "reason"),
                      F.col("received_at"), POSITION, quarantine)
@@ -83,7 +87,7 @@ def start_messages(records: DataFrame, messages: str, checkpoint: str, trigger:
     return _start(records, checkpoint, trigger, batch=store)
 
 
-def _following(spark: SparkSession, counts: str, refresh: Callable[[dt.datetime], None]) -> After:
+def following(spark: SparkSession, counts: str, refresh: Callable[[dt.datetime], None]) -> After:
     """Call ``refresh`` with the latest window of a stored rollup after each micro-batch.
 
     The whole rollup is asked for its latest window only once, when the job starts on it.
@@ -131,7 +135,7 @@ def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: Data
                   checkpoint: str, trigger: dict = LIVE_TRIGGER, quarantine: str | None = None,
                   names=("channel_counts", "emote_counts", "topic_counts"),
                   max_files_per_trigger: int | None = None, keep_updates: bool = False,
-                  after: After | None = None) -> StreamingQuery:
+                  after: After | None = None, arrived: After | None = None) -> StreamingQuery:
     """The live job: keep the rollup tables under ``tables`` current, one row per key.
 
     The topic is read and decoded once for all of them. ``dictionary`` is a written table
@@ -142,7 +146,7 @@ def start_rollups(spark: SparkSession, source: str | DataFrame, dictionary: Data
                else read_table_stream(spark, source, "chat_records", max_files_per_trigger))
     return start_messages(records, f"{tables}/messages", checkpoint, trigger, quarantine,
                           {f"{tables}/{n}": rollup(n, dictionary) for n in names},
-                          f"{tables}/_updates" if keep_updates else None, after)
+                          f"{tables}/_updates" if keep_updates else None, after, arrived)
 
 
 def start_landing(records: DataFrame, sink: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
@@ -154,37 +158,103 @@ def start_landing(records: DataFrame, sink: str, checkpoint: str, trigger: dict
     return _start(records, checkpoint, trigger, batch=store)
 
 
+# Boards are stored and refreshed in this many groups of channels.
+BOARD_GROUPS = 64
+BOARD_COLUMNS = ("channel STRING, is_free BOOLEAN, rank INT, emote_name STRING, count BIGINT, emote_id STRING, "
+                 "image_url STRING")
+
+
+def board_group(channel: str = "channel") -> Column:
+    """The group of a channel, with or without its '#'."""
+    return F.pmod(F.xxhash64(channel_name(channel)), F.lit(BOARD_GROUPS)).cast("int")
+
+
+class EmoteBoards:
+    """Every channel's top emotes over the latest minutes, stored in groups of channels.
+
+    A board changes when its channel writes, or when some of its windows become too old. After each
+    micro-batch only the groups with such channels are ranked again. A job ranks all of them when it
+    starts, so it needs to know nothing about the job before it.
+    """
+
+    def __init__(self, spark: SparkSession, tables: str, path: str, dictionary: DataFrame, minutes: int, k: int, url_template: str):
+        self.spark, self.tables, self.path, self.dictionary = spark, tables, path, dictionary
+        self.minutes, self.k, self.url_template = minutes, k, url_template
+        self.as_of: dt.datetime | None = None
+        self.changed: set[int] = set()
+
+    def arrived(self, messages: DataFrame) -> None:
+        self.changed |= self._groups(messages)
+
+    def refresh(self, as_of: dt.datetime) -> None:
+        span = dt.timedelta(minutes=self.minutes)
+        start = as_of - span
+        rows = read_live(self.spark, self.tables, "emote_counts", start, as_of)
+        if self.as_of is None or start >= self.as_of:  # no window of the boards before is left
+            self._boards(rows, as_of).write.mode("overwrite").partitionBy("part").parquet(self.path)
+        else:
+            if start > self.as_of - span:
+                self.changed |= self._groups(read_live(self.spark, self.tables, "emote_counts", self.as_of - span, start))
+            self._replace(self._boards(rows.where(board_group().isin(sorted(self.changed))), as_of))
+        self.as_of, self.changed = as_of, set()
+
+    def _groups(self, rows: DataFrame) -> set[int]:
+        return {r[0] for r in rows.select(board_group()).distinct().collect()}
+
+    def _boards(self, counts: DataFrame, as_of: dt.datetime) -> DataFrame:
+        ranked = reports.emote_boards(counts, self.dictionary, as_of, self.minutes, self.k, self.url_template)
+        return ranked.withColumn("part", board_group()).repartition("part")
+
+    def _replace(self, boards: DataFrame) -> None:
+        boards = boards.persist()
+        (boards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path))
+        filled = {r[0] for r in boards.select("part").distinct().collect()}
+        boards.unpersist()
+        for part in self.changed - filled:
+            if exists(self.spark, f"{self.path}/part={part}"):
+                self.spark.createDataFrame([], BOARD_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/part={part}")
+
+
+def read_boards(spark: SparkSession, boards: str) -> DataFrame:
+    """Every channel's top emotes as the dashboard job last stored them."""
+    path = f"{boards}/emotes"
+    if not exists(spark, path):  # no message ever came
+        return spark.createDataFrame([], BOARD_COLUMNS)
+    return spark.read.schema(f"{BOARD_COLUMNS}, part INT").parquet(path).drop("part")
+
+
 def start_dashboard(spark: SparkSession, source: str | DataFrame, dictionary: DataFrame, topic_ids: DataFrame,
                     tables: str, boards: str, checkpoint: str, minutes: int = DEFAULT_LOOKBACK_MINUTES,
                     k: int = reports.DEFAULT_K, url_template: str = IMAGE_URL,
                     trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Keep the rollups current and, after each micro-batch, the boards read from them.
 
-    ``boards`` gets ``emotes`` (each channel's top emotes), ``channels`` and ``topics``.
+    ``boards`` gets ``emotes`` (each channel's top emotes), ``channels`` and ``topics``. Emotes are
+    ranked again only for groups of channels with new messages or with windows that became too old.
     """
     topic_days = f"{tables}/topic_days"
+    emote_boards = EmoteBoards(spark, tables, f"{boards}/emotes", dictionary, minutes, k, url_template)
 
     def refresh(as_of: dt.datetime) -> None:
+        emote_boards.refresh(as_of)
         start = as_of - dt.timedelta(minutes=minutes)
         topics = (spark.read.schema("emote_name STRING, total BIGINT").parquet(topic_days)
                   .groupBy("emote_name").agg(F.sum("total").alias("count")))
         made = {
             "channels": reports.top_channels(
                 reports.channel_totals(read_live(spark, tables, "channel_counts", start, as_of), as_of, minutes), k),
-            "emotes": reports.emote_boards(read_live(spark, tables, "emote_counts", start, as_of), dictionary, as_of,
-                                           minutes, k, url_template),
             "topics": reports.top_topic_emotes(topics, topic_ids, k).withColumn("image_url", image_url("emote_id", url_template)),
         }
         for name, board in made.items():
             board.write.mode("overwrite").parquet(f"{boards}/{name}")
 
-    follow = _following(spark, f"{tables}/channel_counts", refresh)
+    follow = following(spark, f"{tables}/channel_counts", refresh)
 
     def after(touched: DataFrame) -> None:
         store_days(touched, f"{tables}/topic_counts", ROLLUP_COLUMNS["topic_counts"], ["emote_name"], "count", topic_days)
         follow(touched)
 
-    return start_rollups(spark, source, dictionary, tables, checkpoint, trigger, after=after)
+    return start_rollups(spark, source, dictionary, tables, checkpoint, trigger, after=after, arrived=emote_boards.arrived)
 
 
 def start_replay(spark: SparkSession, source: str, dictionary: DataFrame, start: dict[int, int],
@@ -251,7 +321,7 @@ def start_live_timeline(spark: SparkSession, source: str, dictionary: DataFrame,
 
     return start_messages(read_table_stream(spark, source, "chat_records"), f"{tables}/messages", checkpoint, trigger,
                           derived={f"{tables}/channel_counts": rollup("channel_counts", dictionary)},
-                          after=_following(spark, f"{tables}/channel_counts", refresh))
+                          after=following(spark, f"{tables}/channel_counts", refresh))
 
 
 def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatlens.plans import audience, chat, dictionary, listings, reports, rollups
+from chatlens.plans import audience, chat, dictionary, listings, reports, rollups, streaming
 from chatlens.plans import reference_sql
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -62,6 +62,7 @@ QUERIES = {
     "audience_flow": audience.audience_flow,
     "inferred_subscriptions": audience.inferred_subscriptions,
     "broadcast_reports": listings.broadcast_reports,
+    "trending_emotes": streaming.trending_emotes,
     "watchlist_refresh": listings.watchlist_refresh,
 }
 
