@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import audience as a
-from chatlens.operators import moves, subscriptions
+from chatlens.operators import moves, recommendations, subscriptions
 from chatlens.operators.audits import dedupe_content
 from chatlens.plans.context import ChatData
 from chatlens.session import run_folder
@@ -51,3 +51,11 @@ def inferred_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(data.spark, "telling_codes")
     subscriptions.telling_codes(data.valid_codes(), data.global_catalog(), data.table("channel_emote_sets")).write.parquet(path)
     return subscriptions.inferred_subscriptions(data.messages("username", "message", "ts"), spark.read.parquet(path))
+
+
+def emote_recommendations(spark: SparkSession, data_dir: str, k: int = recommendations.DEFAULT_K) -> DataFrame:
+    """For each chatter of archived chat, the paid emotes to advertise: unused so far, but probably liked."""
+    data = ChatData(spark, data_dir)
+    path = run_folder(data.spark, "emote_recommendations")
+    recommendations.paid_uses(data.archive(), data.dictionary()).write.parquet(path)
+    return recommendations.recommend(spark.read.parquet(path), data.dictionary(), k)
