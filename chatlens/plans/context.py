@@ -39,8 +39,12 @@ _WRITTEN: dict[tuple, str] = {}
 
 
 class ChatData:
-    def __init__(self, spark: SparkSession, data_dir: str, tables: str | None = None, usage: str | None = None):
+    """``store_messages`` decodes the chat once and stores it, for jobs that make several tables from it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: str | None = None, usage: str | None = None,
+                 store_messages: bool = False):
         self.spark = use_utc(spark)
+        self.store_messages = store_messages
         self.usage = usage
         self.data_dir = data_dir.rstrip("/")
         self.tables = tables
@@ -62,7 +66,17 @@ class ChatData:
     # -- chat ----------------------------------------------------------------
     def messages(self, *columns: str) -> DataFrame:
         """Valid chat messages, one per record position, with these columns (all by default)."""
-        return chat_src.chat_messages(self.table("chat_records"), columns or chat_src.MESSAGE_COLUMNS)
+        columns = columns or chat_src.MESSAGE_COLUMNS
+        if self.store_messages:
+            return self._stored_messages().select(*chat_src.POSITION, *columns)
+        return chat_src.chat_messages(self.table("chat_records"), columns)
+
+    def _stored_messages(self) -> DataFrame:
+        def write(df, path):
+            df.write.mode("overwrite").parquet(path)
+        path = self._written("messages", ("chat_records",),
+                             lambda: chat_src.chat_messages(self.table("chat_records")), write)
+        return self.spark.read.parquet(path)
 
     def spoken(self) -> DataFrame:
         """Channel, time and text of the messages: all that matching and window rollups need."""
