@@ -34,6 +34,9 @@ CATALOG = ("catalog_files", "channel_emote_sets")
 DICTIONARY = (*CATALOG, "archive_chat", "video_pages")
 DICTIONARY_SETTING = "chatlens.dictionary"
 
+# Stored chat that one task takes in when copies are dropped.
+TASK_BYTES = 8 << 20
+
 # Folders of written tables, per session, name and state of the landed tables.
 _WRITTEN: dict[tuple, str] = {}
 
@@ -69,13 +72,18 @@ class ChatData:
         columns = columns or chat_src.MESSAGE_COLUMNS
         if self.store_messages:
             return self._stored_messages().select(*chat_src.POSITION, *columns)
-        return chat_src.chat_messages(self.table("chat_records"), columns)
+        return chat_src.chat_messages(self.table("chat_records"), columns, self.chat_parts())
+
+    def chat_parts(self) -> int:
+        """Tasks among which chat is divided: one per core, and more once it is long."""
+        stored = self.state("chat_records")[1] or 0
+        return max(self.spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
 
     def _stored_messages(self) -> DataFrame:
         def write(df, path):
             df.write.mode("overwrite").parquet(path)
         path = self._written("messages", ("chat_records",),
-                             lambda: chat_src.chat_messages(self.table("chat_records")), write)
+                             lambda: chat_src.chat_messages(self.table("chat_records"), parts=self.chat_parts()), write)
         return self.spark.read.parquet(path)
 
     def spoken(self) -> DataFrame:
@@ -83,7 +91,7 @@ class ChatData:
         return self.messages("channel", "message", "ts")
 
     def rejects(self) -> DataFrame:
-        return chat_src.chat_rejects(self.table("chat_records"))
+        return chat_src.chat_rejects(self.table("chat_records"), self.chat_parts())
 
     def tier_counts(self) -> DataFrame:
         """Per-message free/paid counts, with username and received_at."""

@@ -80,25 +80,28 @@ def rejected_records(records: DataFrame) -> DataFrame:
             .select(*POSITION, "received_at", "value", "reason"))
 
 
-def unique_positions(rows: DataFrame) -> DataFrame:
+def unique_positions(rows: DataFrame, parts: int | None = None) -> DataFrame:
     """Keep one row per record position.
 
     Rows equal in (topic_partition, topic_offset) are whole-row copies, so dropping exact
     duplicates leaves each position once. Rows are hash-partitioned by position first: the
-    aggregation that drops copies and later ones per message need no other exchange.
+    aggregation that drops copies and later ones per message need no other exchange. A task keeps
+    its rows in memory while it looks for copies; ``parts``, the number of tasks, should grow with the
+    input (by default it is the session's).
     """
-    return rows.repartition(*POSITION).dropDuplicates()
+    return rows.repartition(*([parts] if parts else []), *POSITION).dropDuplicates()
 
 
-def chat_messages(records: DataFrame, columns: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
+def chat_messages(records: DataFrame, columns: tuple[str, ...] = MESSAGE_COLUMNS,
+                  parts: int | None = None) -> DataFrame:
     """Valid messages, each record position once: the input of every rollup.
 
     Records are decoded where they are read, so only valid messages and, of them, only
     ``columns`` (with the position) are shuffled. A later filter on these also runs before it.
     """
-    return unique_positions(decoded_messages(records).select(*POSITION, *columns))
+    return unique_positions(decoded_messages(records).select(*POSITION, *columns), parts)
 
 
-def chat_rejects(records: DataFrame) -> DataFrame:
+def chat_rejects(records: DataFrame, parts: int | None = None) -> DataFrame:
     """Invalid records, each record position once."""
-    return rejected_records(unique_positions(records))
+    return rejected_records(unique_positions(records, parts))

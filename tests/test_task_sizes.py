@@ -1,7 +1,8 @@
-"""What jobs over long chats keep small: repeated decoding."""
+"""What jobs over long chats keep small: repeated decoding, and the memory of one task."""
 
 import datetime as dt
 
+from chatlens.plans import context
 from chatlens.plans.context import ChatData
 from chatlens.sources.sinks import ROLLUP_COLUMNS
 from tests.helpers import assert_same_rows
@@ -36,3 +37,16 @@ def test_stored_messages_are_decoded_once(spark, tmp_path):
             assert rollup.count() and assert_same_rows(rollup.collect(), plain.build_rollup(name).collect()) is None
     finally:
         spark.conf.unset("chatlens.dictionary")
+
+
+def test_longer_chat_is_divided_among_more_tasks(spark, tmp_path, monkeypatch):
+    folder = made_up_chat(spark, tmp_path)
+    few, rows = ChatData(spark, folder).messages(), ChatData(spark, folder).messages().collect()
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(context, "TASK_BYTES", 100)
+    data = ChatData(spark, folder)
+    many = data.state("chat_records")[1] / 100
+    for chat in (data.messages(), data.rejects()):
+        assert many <= chat.rdd.getNumPartitions() < many + 1
+    assert_same_rows(data.messages().collect(), rows)
+    assert data.rejects().count() == 1
