@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from chatlens.plans import context
+from pyspark.sql import functions as F
+
+from chatlens.plans import context, reports
 from chatlens.plans.context import ChatData
 from chatlens.sources.sinks import ROLLUP_COLUMNS
 from tests.helpers import assert_same_rows
@@ -50,3 +52,17 @@ def test_longer_chat_is_divided_among_more_tasks(spark, tmp_path, monkeypatch):
         assert many <= chat.rdd.getNumPartitions() < many + 1
     assert_same_rows(data.messages().collect(), rows)
     assert data.rejects().count() == 1
+
+
+def test_boards_of_divided_chat_are_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(context, "TASK_BYTES", 100)
+    folder = made_up_chat(spark, tmp_path)
+    spark.conf.set("chatlens.dictionary", f"{folder}/dictionary")
+    try:
+        assert "hashpartitioning(topic_partition" in plan(ChatData(spark, folder).build_rollup("emote_counts"))
+        assert ChatData(spark, folder).chat_parts() > spark.sparkContext.defaultParallelism
+        assert_same_rows(reports.top_emotes(spark, folder, "a1").collect(), [(True, 1, "Kappa", 20, "1")])
+        assert_same_rows(reports.attach_emote_ids(spark, folder).groupBy("channel", "emote_id").agg(F.sum("count")).collect(),
+                         [("#a0", "1", 20), ("#a1", "1", 20)])
+    finally:
+        spark.conf.unset("chatlens.dictionary")
