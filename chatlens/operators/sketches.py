@@ -4,16 +4,19 @@
   aggregation (memory per task is bounded by the keys it sees, and spills),
   and the reporting threshold phi*N needs only the scalar N. Exact counts meet
   the error bounds trivially.
-* Distinct chatters: HyperLogLog++ (``approx_count_distinct``).
+* Distinct chatters: HyperLogLog sketches that grow with what they count (``hll_sketch_agg``).
+  ``approx_count_distinct`` takes 13 KB at this accuracy for every group, however few its chatters.
 * Quantiles: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HLL++ relative standard deviation: 1% keeps 95% of estimates within 2-3%.
+# Relative standard deviation of the sketches: 1% keeps 95% of estimates within 2-3%.
 CHATTER_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -38,8 +41,12 @@ def heavy_hitters(counts: DataFrame, keys: list[str], count_col: str, phi: float
 
 def approx_chatters(messages: DataFrame, rsd: float = CHATTER_RSD) -> DataFrame:
     """Estimated distinct non-null usernames per (channel, UTC hour)."""
+    # Merged sketches of 2**k registers deviate by 1.04 / sqrt(2**k).
+    k = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches leave out nulls, but also empty texts; a hash counts these.
+    chatter = F.when(F.col("username").isNotNull(), F.xxhash64("username"))
     return (messages.groupBy("channel", F.date_trunc("hour", "ts").alias("hour"))
-            .agg(F.approx_count_distinct("username", rsd).alias("est_chatters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(chatter, k)).alias("est_chatters")))
 
 
 def window_quantiles(counts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from chatlens.operators.sketches import approx_chatters
 from chatlens.plans import context, reports
 from chatlens.plans.context import ChatData
 from chatlens.sources.sinks import ROLLUP_COLUMNS
@@ -66,3 +67,18 @@ def test_boards_of_divided_chat_are_whole(spark, tmp_path, monkeypatch):
                          [("#a0", "1", 20), ("#a1", "1", 20)])
     finally:
         spark.conf.unset("chatlens.dictionary")
+
+
+def test_chatter_sketches_are_as_small_as_their_groups(spark):
+    """One large channel, small ones, and one whose chatters have no name."""
+    start = F.lit(dt.datetime(2026, 3, 14, 18))
+    large = spark.range(20_000).select(F.lit("#large").alias("channel"), F.col("id").cast("string").alias("username"), start.alias("ts"))
+    small = spark.range(600).select(F.concat(F.lit("#s"), (F.col("id") % 200).cast("string")).alias("channel"),
+                                    F.when(F.col("id") % 200 > 0, F.element_at(F.array(F.lit(""), F.lit("a"), F.lit("b")),
+                                                                              (F.col("id") / 200).cast("int") + 1)), start)
+    found = approx_chatters(large.union(small))
+    # A sketch of fixed size takes 13 KB for each group of a task.
+    assert "approx_count_distinct" not in plan(found)
+    got = {r["channel"]: r["est_chatters"] for r in found.collect()}
+    assert abs(got.pop("#large") - 20_000) <= 1000
+    assert got == {f"#s{i}": 3 if i else 0 for i in range(200)}
