@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chatlens.operators import dictionary as dic
 from chatlens.operators import rollups
 from chatlens.operators.matching import message_tier_counts
-from chatlens.session import run_folder, use_utc
+from chatlens.session import run_folder, shuffle_partitions, use_utc
 from chatlens.sources import chat as chat_src
 from chatlens.sources.archive import load_archive
 from chatlens.sources.catalog import TOPIC_IDS_PATH, object_entries, unreadable_files, GLOBAL_EMOTES_PATH
@@ -34,7 +34,7 @@ CATALOG = ("catalog_files", "channel_emote_sets")
 DICTIONARY = (*CATALOG, "archive_chat", "video_pages")
 DICTIONARY_SETTING = "chatlens.dictionary"
 
-# Stored chat that one task takes in when copies are dropped.
+# Stored chat that one task takes in when copies are dropped and stored rollups are summed.
 TASK_BYTES = 8 << 20
 
 # Folders of written tables, per session, name and state of the landed tables.
@@ -196,13 +196,18 @@ class ChatData:
             return rollups.topic_counts(messages)
         raise ValueError(name)
 
+    def write_rollup(self, counts: DataFrame, path: str) -> None:
+        """Store a rollup by date. It has rows in proportion to the chat, so as many tasks sum and write them."""
+        with shuffle_partitions(self.spark, self.chat_parts()):
+            write_by_date(counts, path)
+
     def rollup_path(self, name: str) -> str:
         if self.tables:
             return f"{self.tables.rstrip('/')}/{name}"
         if name == "topic_counts":
-            return self._written(name, ("chat_records",), lambda: self.build_rollup(name), write_by_date)
+            return self._written(name, ("chat_records",), lambda: self.build_rollup(name), self.write_rollup)
         return self._written(f"{name} {self.dictionary_path()}", ("chat_records",), lambda: self.build_rollup(name),
-                             write_by_date)
+                             self.write_rollup)
 
     def rollup(self, name: str, start: dt.datetime | None = None,
                end: dt.datetime | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from chatlens.plans.context import ChatData
 from chatlens.session import exists, run_folder
 from chatlens.sources import irc
 from chatlens.sources.chat import POSITION
-from chatlens.sources.sinks import ROLLUP_COLUMNS, write_by_date
+from chatlens.sources.sinks import ROLLUP_COLUMNS
 from chatlens.sources.tables import table_path
 from chatlens.streaming import jobs, sliding, timelines, trends, upkeep
 
@@ -53,7 +53,7 @@ def chat_backfill(spark: SparkSession, data_dir: str, tables: str | None = None)
     data.messages().write.mode("overwrite").parquet(f"{run}/messages")
     messages = spark.read.parquet(f"{run}/messages")
     for name in ("channel_counts", "emote_counts", "topic_counts"):
-        write_by_date(data.build_rollup(name, messages), f"{tables}/{name}")
+        data.write_rollup(data.build_rollup(name, messages), f"{tables}/{name}")
     return spark.read.parquet(f"{tables}/emote_counts").select(*ROLLUP_COLUMNS["emote_counts"])
 
 

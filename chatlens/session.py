@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, least: int) -> Iterator[None]:
+    """Run what is written within with at least so many shuffle partitions; then the session's number holds again."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), least))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def as_utc(t: dt.datetime) -> dt.datetime:
     """The instant with its zone; a time without one is UTC, whatever the process's time zone."""
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)

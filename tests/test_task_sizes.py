@@ -19,8 +19,8 @@ def plan(df) -> str:
 
 def made_up_chat(spark, folder, n=40):
     """Chat made up for the test; each record comes twice, and one is invalid."""
-    value = '{"channel": "#a%d", "username": "u%d", "message": "Kappa AFooty hi", "time": "2026-03-14 18:00:%02d"}'
-    rows = [(i % 3, i, dt.datetime(2026, 3, 14, 18), value % (i % 2, i % 5, i % 60)) for i in range(n)]
+    value = '{"channel": "#a%d", "username": "u%d", "message": "Kappa AFooty hi", "time": "2026-03-14 18:%02d:%02d"}'
+    rows = [(i % 3, i, dt.datetime(2026, 3, 14, 18), value % (i % 2, i % 5, i // 60, i % 60)) for i in range(n)]
     rows.append((0, n, dt.datetime(2026, 3, 14, 18), "{oops"))
     spark.createDataFrame(rows * 2, RECORDS).write.parquet(f"{folder}/chat_records.parquet")
     spark.createDataFrame([("Kappa", "1", True, 500)], "code STRING, emote_id STRING, is_free BOOLEAN, usage_count BIGINT") \
@@ -69,6 +69,24 @@ def test_boards_of_divided_chat_are_whole(spark, tmp_path, monkeypatch):
         spark.conf.unset("chatlens.dictionary")
 
 
+def test_rollups_of_longer_chat_are_summed_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(context, "TASK_BYTES", 100)
+    folder = made_up_chat(spark, tmp_path, 600)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("chatlens.dictionary", f"{folder}/dictionary")
+    # Without adaptive execution each task that sums counts writes a file of its own.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stored = ChatData(spark, folder).rollup("emote_counts")
+        assert len(stored.inputFiles()) > 2 * int(before)
+        assert_same_rows(stored.groupBy("channel", "emote_name").agg(F.sum("count")).collect(),
+                         [("#a0", "Kappa", 300), ("#a1", "Kappa", 300)])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("chatlens.dictionary")
+
+
 def test_chatter_sketches_are_as_small_as_their_groups(spark):
     """One large channel, small ones, and one whose chatters have no name."""
     start = F.lit(dt.datetime(2026, 3, 14, 18))
